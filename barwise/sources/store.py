@@ -156,3 +156,80 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy query under a name for SQL users of the session."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def appended_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Committed parts of an append-only table: folder -> part names in it.
+
+    A part is committed by an empty marker `_parts/<part>@<folder>`, created
+    only after the folder holding it was written completely.
+    """
+    out: dict[str, list[str]] = {}
+    for name in list_names(spark, f"{root}/_parts"):
+        if "@" in name:
+            part, folder = name.split("@", 1)
+            out.setdefault(folder, []).append(part)
+    return out
+
+
+def committed_parts(spark: SparkSession, root: str) -> set[str]:
+    return {p for parts in appended_folders(spark, root).values() for p in parts}
+
+
+def append_parts(df: DataFrame, root: str, part_col: str, label: Callable[[object], str]) -> list[str]:
+    """Append the parts of `df` (one per value of `part_col`) not yet committed.
+
+    The pending parts are written in one bulk job into a fresh folder,
+    partitioned by `part_col`, and each part is then committed with its own
+    marker. A part already committed is never written again, so appending the
+    same input twice, or after a stop, adds nothing twice.
+    """
+    spark = df.sparkSession
+    done = committed_parts(spark, root)
+    values = [r[0] for r in df.select(part_col).distinct().collect()]
+    pending = [v for v in values if label(v) not in done]
+    if not pending:
+        return []
+    folder = f"f-{uuid.uuid4().hex[:12]}"
+    batch = df.where(df[part_col].isin(pending))
+    batch.write.mode("errorifexists").partitionBy(part_col).parquet(f"{root}/{folder}")
+    for v in pending:
+        write_text(spark, f"{root}/_parts/{label(v)}@{folder}", "")
+    return [label(v) for v in pending]
+
+
+def read_appended(spark: SparkSession, root: str, schema, part_col: str, part_path: Callable[[str], str]) -> DataFrame:
+    """Union of the committed parts of an append-only table."""
+    frames = []
+    for folder, parts in sorted(appended_folders(spark, root).items()):
+        paths = [f"{root}/{folder}/{part_path(p)}" for p in parts]
+        frames.append(spark.read.schema(schema).option("basePath", f"{root}/{folder}").parquet(*paths))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def write_batch_once(df: DataFrame, root: str, batch_key: str) -> bool:
+    """Write one micro-batch's output exactly once, keyed by `batch_key`.
+
+    Returns False (and writes nothing) when that key was committed before,
+    as when a stream replays a batch after a restart.
+    """
+    spark = df.sparkSession
+    if batch_key in committed_parts(spark, root):
+        return False
+    folder = f"b-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    write_text(spark, f"{root}/_parts/{batch_key}@{folder}", "")
+    return True
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every committed micro-batch output under `root`."""
+    folders = sorted(appended_folders(spark, root))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in folders])
