@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import valid_bar
 from barwise.operators import forecast as fc
-from barwise.operators import history, indicators, ingest, loads, quality, reports, staging
+from barwise.operators import history, indicators, ingest, learned, loads, quality, reports, staging
 from barwise.sources import store, tables
 
 AS_OF_INSTANT = "2022-06-30 00:00:00"
@@ -262,6 +262,19 @@ def forecast_saved_model(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_table(load_model(spark, models_root, "price_forecaster"), HORIZON, LEVEL)
 
 
+def learned_return_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Train the shared return model, save it, and forecast every long series."""
+    folder = store.new_folder(spark, "learned_model")
+    out = learned.train_and_forecast(spark, training_series(spark, base), folder, HORIZON, LEVEL)
+    return out.select(*fc.FORECAST_COLUMNS)
+
+
+def learned_forecast_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Hold-out error of the learned model beside the drift baseline."""
+    folder = store.new_folder(spark, "learned_holdout_model")
+    return learned.holdout_comparison(spark, training_series(spark, base), folder, HORIZON, LEVEL)
+
+
 def train_forecast_job(spark: SparkSession, staged: DataFrame, out_root: str, model_name: str = "price_forecaster") -> dict:
     """The forecast job: view, model, metrics, forecast and combined tables.
 
