@@ -231,3 +231,35 @@ def actuals_and_forecast(train: DataFrame, forecast: DataFrame) -> DataFrame:
         "upper_bound",
     )
     return actual.unionByName(fc)
+
+
+# Reference SQL (DuckDB dialect) for the drift fit and its 7-step forecast,
+# over the relation `staged` (staged bars); tests compare the operators above
+# with it.
+DRIFT_FIT_SQL = """
+WITH s AS (
+    SELECT symbol AS series, CAST(trade_date AS TIMESTAMP) AS ts, CAST(close_price AS DOUBLE) AS value
+    FROM staged
+), d AS (
+    SELECT *, value - lag(value) OVER (PARTITION BY series ORDER BY ts) AS diff FROM s
+), a AS (
+    SELECT series, count(*) AS n, max(ts) AS last_ts, arg_max(value, ts) AS last_value,
+           arg_min(value, ts) AS first_value, stddev_samp(diff) AS sd
+    FROM d GROUP BY series
+)
+SELECT series, n, last_ts, last_value,
+       CASE WHEN n >= 3 THEN (last_value - first_value) / (n - 1) END AS drift,
+       CASE WHEN n >= 3 THEN sd END AS sigma,
+       CASE WHEN n >= 3 THEN 'ok' ELSE 'too_short' END AS status
+FROM a
+"""
+
+DRIFT_FORECAST_SQL = f"""
+WITH f AS ({DRIFT_FIT_SQL}), steps AS (
+    SELECT f.*, h, last_value + h * drift AS fc,
+           1.959963984540054 * sigma * sqrt(h * (1 + h / (n - 1))) AS half
+    FROM f, range(1, 8) t(h) WHERE status = 'ok'
+)
+SELECT series, last_ts + h * INTERVAL 1 DAY AS ts, fc AS forecast, fc - half AS lower_bound, fc + half AS upper_bound
+FROM steps
+"""

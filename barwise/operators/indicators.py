@@ -106,3 +106,53 @@ def fact_indicators(
         F.stddev_samp(F.col("close_price").cast("double")).over(long_frame).alias(f"vol_{long_rows}"),
         rsi.alias(f"rsi_{rsi_rows}"),
     )
+
+
+# Reference SQL (DuckDB dialect) for `gain_loss` and `fact_indicators`, over a
+# relation `staged` holding the staged bars; tests compare them with it.
+GAIN_LOSS_SQL = """
+WITH p AS (
+    SELECT symbol, trade_date, close_price,
+           lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close_price
+    FROM staged
+), g AS (
+    SELECT *,
+           CASE WHEN prev_close_price IS NOT NULL THEN greatest(close_price - prev_close_price, 0) END AS gain,
+           CASE WHEN prev_close_price IS NOT NULL THEN greatest(prev_close_price - close_price, 0) END AS loss
+    FROM p
+)
+SELECT symbol, trade_date, prev_close_price,
+       CAST(gain AS DECIMAL(18, 6)) AS gain,
+       CAST(loss AS DECIMAL(18, 6)) AS loss,
+       avg(CAST(gain AS DOUBLE)) OVER w14 AS avg_gain_14,
+       avg(CAST(loss AS DOUBLE)) OVER w14 AS avg_loss_14
+FROM g
+WINDOW w14 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_INDICATORS_SQL = """
+WITH p AS (
+    SELECT symbol, trade_date, close_price,
+           lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close_price
+    FROM staged
+), g AS (
+    SELECT *,
+           CASE WHEN prev_close_price IS NOT NULL THEN greatest(close_price - prev_close_price, 0) END AS gain,
+           CASE WHEN prev_close_price IS NOT NULL THEN greatest(prev_close_price - close_price, 0) END AS loss
+    FROM p
+)
+SELECT symbol, trade_date, close_price, prev_close_price,
+       CASE WHEN prev_close_price <> 0
+            THEN CAST(close_price - prev_close_price AS DOUBLE) / CAST(prev_close_price AS DOUBLE) END AS daily_return,
+       avg(CAST(close_price AS DOUBLE)) OVER w7 AS ma_7,
+       avg(CAST(close_price AS DOUBLE)) OVER w30 AS ma_30,
+       stddev_samp(CAST(close_price AS DOUBLE)) OVER w30 AS vol_30,
+       CASE WHEN sum(loss) OVER w14 > 0
+            THEN 100.0 * CAST(sum(gain) OVER w14 AS DOUBLE)
+                 / CAST(sum(gain) OVER w14 + sum(loss) OVER w14 AS DOUBLE) END AS rsi_14
+FROM g
+WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w14 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+ORDER BY symbol, trade_date
+"""

@@ -185,3 +185,62 @@ def missing_trading_days(staged: DataFrame) -> DataFrame:
         .select("symbol", F.explode(F.sequence(F.date_add("prev", 1), F.date_sub("trade_date", 1))).alias("day"))
     )
     return gaps.join(market_days, "day", "left_semi").select("symbol", F.col("day").alias("trade_date"))
+
+
+# Reference SQL (DuckDB dialect) over `price_loads`, `load_runs` and, for
+# ticker coverage, `tickers` and the relation `staged`; tests compare the
+# operators above with it. NaN is tested on the value's text: DuckDB can fold
+# `isnan` to false from Parquet column statistics.
+VALID_ROW_SQL = """(symbol IS NOT NULL AND date IS NOT NULL AND length(symbol) <= 5
+    AND open IS NOT NULL AND CAST(open AS VARCHAR) <> 'nan' AND close IS NOT NULL AND CAST(close AS VARCHAR) <> 'nan'
+    AND min IS NOT NULL AND CAST(min AS VARCHAR) <> 'nan' AND max IS NOT NULL AND CAST(max AS VARCHAR) <> 'nan'
+    AND volume IS NOT NULL AND CAST(volume AS VARCHAR) <> 'nan')"""
+
+LOAD_SUMMARY_SQL = f"""
+SELECT r.load_id, r.run_date,
+       count(p.load_id) AS rows,
+       count(p.load_id) FILTER (WHERE {VALID_ROW_SQL}) AS valid_rows,
+       count(p.load_id) FILTER (WHERE NOT {VALID_ROW_SQL}) AS invalid_rows,
+       count(DISTINCT upper(p.symbol)) FILTER (WHERE {VALID_ROW_SQL}) AS symbols,
+       min(p.date) FILTER (WHERE {VALID_ROW_SQL}) AS first_date,
+       max(p.date) FILTER (WHERE {VALID_ROW_SQL}) AS last_date
+FROM load_runs r LEFT JOIN price_loads p USING (load_id)
+GROUP BY r.load_id, r.run_date
+"""
+
+LATE_BARS_SQL = f"""
+SELECT symbol, trade_date, first_load_id, first_loaded_at, lag_days FROM (
+    SELECT upper(symbol) AS symbol, date AS trade_date, load_id AS first_load_id, loaded_at AS first_loaded_at,
+           CAST(date_diff('day', date, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS lag_days
+    FROM price_loads WHERE {VALID_ROW_SQL}
+    QUALIFY row_number() OVER (PARTITION BY upper(symbol), date ORDER BY loaded_at, load_id) = 1
+) WHERE lag_days > 5
+"""
+
+BAR_REVISIONS_SQL = f"""
+WITH per_load AS (
+    SELECT upper(symbol) AS symbol, date AS trade_date, load_id, loaded_at, close, volume
+    FROM price_loads WHERE {VALID_ROW_SQL}
+    QUALIFY row_number() OVER (
+        PARTITION BY upper(symbol), date, load_id
+        ORDER BY TRY_CAST(volume AS DECIMAL(38, 0)) DESC, TRY_CAST(close AS DECIMAL(18, 6)) DESC,
+                 TRY_CAST(open AS DECIMAL(18, 6)) DESC, TRY_CAST(max AS DECIMAL(18, 6)) DESC,
+                 TRY_CAST(min AS DECIMAL(18, 6)) DESC) = 1
+), seq AS (
+    SELECT *, lag(close) OVER w AS prev_close, lag(volume) OVER w AS prev_volume,
+           row_number() OVER w AS k
+    FROM per_load
+    WINDOW w AS (PARTITION BY symbol, trade_date ORDER BY loaded_at, load_id)
+)
+SELECT symbol, trade_date, load_id, loaded_at, prev_close, close, prev_volume, volume
+FROM seq WHERE k > 1 AND (close <> prev_close OR volume <> prev_volume)
+"""
+
+TICKER_COVERAGE_SQL = """
+SELECT t.symbol, count(s.trade_date) AS bars, min(s.trade_date) AS first_bar, max(s.trade_date) AS last_bar,
+       count(s.trade_date) FILTER (
+           WHERE s.trade_date < t.listed_on OR (t.delisted_on IS NOT NULL AND s.trade_date > t.delisted_on)
+       ) AS outside_listing
+FROM tickers t LEFT JOIN staged s ON s.symbol = t.symbol
+GROUP BY t.symbol
+"""

@@ -212,13 +212,15 @@ def raise_on_failure(summary_rows: list) -> None:
         raise FailedChecks(failed)
 
 
-SANITY_RULES = (
-    ("low_above_high", F.col("min") > F.col("max")),
-    ("open_outside", (F.col("open") < F.col("min")) | (F.col("open") > F.col("max"))),
-    ("close_outside", (F.col("close") < F.col("min")) | (F.col("close") > F.col("max"))),
-    ("close_not_positive", F.col("close") <= 0),
-    ("volume_negative", F.col("volume") < 0),
-)
+def sanity_rules() -> list[tuple[str, Column]]:
+    """Consistency rules of a valid bar: (name, condition that flags it)."""
+    return [
+        ("low_above_high", F.col("min") > F.col("max")),
+        ("open_outside", (F.col("open") < F.col("min")) | (F.col("open") > F.col("max"))),
+        ("close_outside", (F.col("close") < F.col("min")) | (F.col("close") > F.col("max"))),
+        ("close_not_positive", F.col("close") <= 0),
+        ("volume_negative", F.col("volume") < 0),
+    ]
 
 
 def bar_sanity_check(raw: DataFrame) -> DataFrame:
@@ -230,7 +232,33 @@ def bar_sanity_check(raw: DataFrame) -> DataFrame:
     from barwise.operators.staging import valid_rows
 
     names = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in SANITY_RULES]), lambda x: x.isNotNull()
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in sanity_rules()]), lambda x: x.isNotNull()
     )
     flagged = valid_rows(raw).select("load_id", "symbol", "date", F.explode(names).alias("rule"))
     return flagged.groupBy("load_id", "symbol", "date", "rule").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB dialect) over `price_loads` for the quarantine split
+# and the per-load key test; tests compare the operators above with it. NaN
+# is tested on the value's text, as in the load reports' SQL.
+QUARANTINED_ROWS_SQL = """
+SELECT * FROM (
+    SELECT load_id, symbol, date, open, close, min, max, volume, loaded_at,
+           CASE WHEN symbol IS NULL THEN 'symbol_null'
+                WHEN date IS NULL THEN 'date_null'
+                WHEN length(symbol) > 5 THEN 'symbol_too_long'
+                WHEN open IS NULL OR CAST(open AS VARCHAR) = 'nan' THEN 'open_invalid'
+                WHEN close IS NULL OR CAST(close AS VARCHAR) = 'nan' THEN 'close_invalid'
+                WHEN min IS NULL OR CAST(min AS VARCHAR) = 'nan' THEN 'min_invalid'
+                WHEN max IS NULL OR CAST(max AS VARCHAR) = 'nan' THEN 'max_invalid'
+                WHEN volume IS NULL OR CAST(volume AS VARCHAR) = 'nan' THEN 'volume_invalid'
+           END AS reason
+    FROM price_loads
+) WHERE reason IS NOT NULL
+"""
+
+REPEATED_LOAD_KEYS_SQL = """
+SELECT load_id, symbol, date, count(*) AS n FROM price_loads
+WHERE symbol IS NOT NULL AND date IS NOT NULL
+GROUP BY load_id, symbol, date HAVING count(*) > 1
+"""

@@ -153,3 +153,49 @@ def distinct_symbols_per_month(raw: DataFrame, rsd: float | None = None) -> Data
         return v.groupBy("month").agg(F.approx_count_distinct("symbol", rsd).cast("bigint").alias("symbols"))
     pairs = v.distinct()
     return pairs.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("symbols"))
+
+
+# Reference SQL (DuckDB dialect) for the dashboard queries, over relations
+# `staged` (staged bars) and `indicators` (the indicator rows); tests compare
+# the operators above with it.
+LATEST_CLOSE_SQL = """
+SELECT symbol, trade_date, close_price FROM indicators
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1
+"""
+
+PCT_CHANGE_SQL = """
+SELECT symbol, trade_date, 100 * daily_return AS pct_change FROM indicators
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1
+"""
+
+AVG_VOLUME_30_SQL = """
+SELECT symbol, CAST(sum(volume) AS DOUBLE) / count(*) AS avg_volume_30
+FROM (SELECT symbol, volume FROM staged
+      QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) <= 30)
+GROUP BY symbol
+"""
+
+CLOSE_TREND_2025_SQL = """
+SELECT symbol, trade_date, close_price FROM indicators
+WHERE trade_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+"""
+
+MOVING_AVERAGES_SQL = "SELECT symbol, trade_date, close_price, ma_7, ma_30 FROM indicators"
+
+RSI_VS_RETURN_SQL = """
+SELECT symbol, trade_date, rsi_14, daily_return FROM indicators
+WHERE rsi_14 IS NOT NULL AND daily_return IS NOT NULL
+"""
+
+MONTHLY_VOLUME_SQL = """
+SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month, CAST(sum(volume) AS DECIMAL(38, 0)) AS volume
+FROM staged GROUP BY ALL
+"""
+
+SYMBOL_DASHBOARD_SQL = f"""
+SELECT l.symbol, l.trade_date, l.close_price, 100 * l.daily_return AS pct_change, l.ma_7, l.ma_30, l.rsi_14,
+       v.avg_volume_30
+FROM (SELECT * FROM indicators
+      QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1) l
+LEFT JOIN ({AVG_VOLUME_30_SQL}) v USING (symbol)
+"""

@@ -108,3 +108,46 @@ def stage(raw: DataFrame) -> DataFrame:
 def sorted_bars(df: DataFrame) -> DataFrame:
     """Presentation order of staged and indicator rows."""
     return df.orderBy(*KEY)
+
+
+# Reference SQL (DuckDB dialect) over the landed table `price_loads`, stating
+# what `normalize`, `dedup` and `stage` return; tests compare them with it.
+NORMALIZED_BARS_SQL = """
+SELECT load_id,
+       upper(symbol) AS symbol,
+       date AS trade_date,
+       TRY_CAST(open AS DECIMAL(18, 6)) AS open_price,
+       TRY_CAST(max AS DECIMAL(18, 6)) AS high_price,
+       TRY_CAST(min AS DECIMAL(18, 6)) AS low_price,
+       TRY_CAST(close AS DECIMAL(18, 6)) AS close_price,
+       TRY_CAST(volume AS DECIMAL(38, 0)) AS volume,
+       loaded_at
+FROM price_loads
+"""
+
+VALUE_DEDUPLICATED_BARS_SQL = f"""
+SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trade_date
+        ORDER BY volume DESC NULLS LAST, close_price DESC NULLS LAST, open_price DESC NULLS LAST,
+                 high_price DESC NULLS LAST, low_price DESC NULLS LAST) AS rn
+    FROM ({NORMALIZED_BARS_SQL}) n
+    WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
+) WHERE rn = 1
+"""
+
+STAGED_BARS_SQL = f"""
+SELECT symbol, trade_date, open_price, high_price, low_price, close_price, volume
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, trade_date
+        ORDER BY loaded_at DESC, load_id DESC, volume DESC, close_price DESC, open_price DESC,
+                 high_price DESC, low_price DESC) AS rn
+    FROM ({NORMALIZED_BARS_SQL}) n
+    WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND length(symbol) <= 5
+      AND open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+      AND close_price IS NOT NULL AND volume IS NOT NULL
+) WHERE rn = 1
+ORDER BY symbol, trade_date
+"""
