@@ -38,9 +38,10 @@ def work_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
-        conf_dir = tempfile.mkdtemp(prefix="barwise-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        # `spark.checkpoint.dir` is fixed once the session starts, so the
+        # folder is recorded on the context, where later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwise-"))
+        conf_dir = spark.sparkContext.getCheckpointDir()
     return conf_dir.rstrip("/")
 
 
