@@ -34,8 +34,7 @@ def append_loads(raw: DataFrame, root: str) -> list[str]:
 
 
 def read_raw_history(spark: SparkSession, root: str) -> DataFrame:
-    df = store.read_appended(spark, root, tables.PRICE_LOADS, "load_id", lambda p: f"load_id={p.split('-', 1)[1]}")
-    return df.select(*tables.PRICE_LOADS.fieldNames())
+    return store.read_appended(spark, root, tables.PRICE_LOADS).select(*tables.PRICE_LOADS.fieldNames())
 
 
 def append_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -9,8 +9,14 @@ plus a commit log:
 
 A replace writes a new version, reads it back, validates it, and only then
 adds the next commit file. Readers take the highest commit. A failed or
-rejected write adds no commit, so the previous version stays readable. One
-writer per table is assumed. File-system calls go through Hadoop's
+rejected write adds no commit, so the previous version stays readable. An
+append-only table is a set of folders, each committed by one manifest that
+names the parts (loads, micro-batches) it holds:
+
+    <root>/f-<uuid>/               one bulk write of several parts
+    <root>/_parts/f-<uuid>         the part names, written whole by a rename
+
+One writer per table is assumed. File-system calls go through Hadoop's
 FileSystem API, so the same code works on HDFS, object stores and local disk.
 """
 
@@ -159,17 +165,30 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _write_manifest(spark: SparkSession, root: str, folder: str, parts: list[str]) -> None:
+    """Commit `folder` with the parts it holds: write a hidden file, then rename.
+
+    The rename makes the manifest appear whole or not at all, so a reader
+    never sees a folder committed with only some of its parts listed.
+    """
+    hidden = f"{root}/_parts/.{folder}-{uuid.uuid4().hex[:6]}"
+    write_text(spark, hidden, "\n".join(parts))
+    fs, src = _fs(spark, hidden)
+    _, dst = _fs(spark, f"{root}/_parts/{folder}")
+    if not fs.rename(src, dst):
+        raise OSError(f"could not commit {folder} under {root}")
+
+
 def appended_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Committed parts of an append-only table: folder -> part names in it.
+    """Committed folders of an append-only table: folder -> part names in it.
 
-    A part is committed by an empty marker `_parts/<part>@<folder>`, created
-    only after the folder holding it was written completely.
+    A folder is committed by one manifest `_parts/<folder>` listing its parts,
+    created only after the folder was written completely.
     """
     out: dict[str, list[str]] = {}
     for name in list_names(spark, f"{root}/_parts"):
-        if "@" in name:
-            part, folder = name.split("@", 1)
-            out.setdefault(folder, []).append(part)
+        if not name.startswith("."):
+            out[name] = [p for p in read_text(spark, f"{root}/_parts/{name}").splitlines() if p]
     return out
 
 
@@ -180,10 +199,11 @@ def committed_parts(spark: SparkSession, root: str) -> set[str]:
 def append_parts(df: DataFrame, root: str, part_col: str, label: Callable[[object], str]) -> list[str]:
     """Append the parts of `df` (one per value of `part_col`) not yet committed.
 
-    The pending parts are written in one bulk job into a fresh folder,
-    partitioned by `part_col`, and each part is then committed with its own
-    marker. A part already committed is never written again, so appending the
-    same input twice, or after a stop, adds nothing twice.
+    The pending parts are written in one bulk job into a fresh folder and
+    committed together by one manifest naming them. A part already committed
+    is never written again, so appending the same input twice, or after a
+    stop, adds nothing twice. The part values are collected to choose the
+    pending ones; there is one per load, not per row.
     """
     spark = df.sparkSession
     done = committed_parts(spark, root)
@@ -192,25 +212,18 @@ def append_parts(df: DataFrame, root: str, part_col: str, label: Callable[[objec
     if not pending:
         return []
     folder = f"f-{uuid.uuid4().hex[:12]}"
-    batch = df.where(df[part_col].isin(pending))
-    batch.write.mode("errorifexists").partitionBy(part_col).parquet(f"{root}/{folder}")
-    for v in pending:
-        write_text(spark, f"{root}/_parts/{label(v)}@{folder}", "")
+    batch = df if len(pending) == len(values) else df.where(df[part_col].isin(pending))
+    batch.write.mode("errorifexists").parquet(f"{root}/{folder}")
+    _write_manifest(spark, root, folder, [label(v) for v in pending])
     return [label(v) for v in pending]
 
 
-def read_appended(spark: SparkSession, root: str, schema, part_col: str, part_path: Callable[[str], str]) -> DataFrame:
-    """Union of the committed parts of an append-only table."""
-    frames = []
-    for folder, parts in sorted(appended_folders(spark, root).items()):
-        paths = [f"{root}/{folder}/{part_path(p)}" for p in parts]
-        frames.append(spark.read.schema(schema).option("basePath", f"{root}/{folder}").parquet(*paths))
-    if not frames:
+def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of the committed folders of an append-only table."""
+    folders = sorted(appended_folders(spark, root))
+    if not folders:
         return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in folders])
 
 
 def write_batch_once(df: DataFrame, root: str, batch_key: str) -> bool:
@@ -224,13 +237,10 @@ def write_batch_once(df: DataFrame, root: str, batch_key: str) -> bool:
         return False
     folder = f"b-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    write_text(spark, f"{root}/_parts/{batch_key}@{folder}", "")
+    _write_manifest(spark, root, folder, [batch_key])
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """Union of every committed micro-batch output under `root`."""
-    folders = sorted(appended_folders(spark, root))
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in folders])
+    return read_appended(spark, root, schema)
