@@ -95,10 +95,13 @@ def apply_batches(
     prevs = [F.lag(c).over(w).alias(f"_prev_{c}") for c in check]
     first = F.lag("valid_from").over(w).isNull()
     flagged = seq.select("*", *prevs, first.alias("_first"))
-    starts = flagged.where(F.col("_cur") | F.col("_first") | _differs(check)).select(*tracked, "valid_from")
-    w2 = Window.partitionBy(*key).orderBy("valid_from")
-    versions = starts.withColumn("valid_to", F.lead("valid_from").over(w2)).where(
-        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    starts = flagged.where(F.col("_cur") | F.col("_first") | _differs(check)).select(*tracked, "valid_from", "_cur", "_ord")
+    # Ties at one instant keep the batch order, so the last batch's version is current.
+    w2 = Window.partitionBy(*key).orderBy("valid_from", F.col("_cur").desc(), "_ord")
+    versions = (
+        starts.withColumn("valid_to", F.lead("valid_from").over(w2))
+        .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+        .drop("_cur", "_ord")
     )
     return versions if closed is None else closed.select(*versions.columns).unionByName(versions)
 
