@@ -87,15 +87,18 @@ def merge_state(state: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, Data
     """New staged state and the staged rows that changed.
 
     Only keys the batch delivers can change; their winner is recomputed
-    from the old winner and the batch rows. Changed rows are those whose
-    staged values differ from the old state (or that are new).
+    from the old winner and the batch rows. The state takes every key whose
+    winning delivery moved, even with the same values, so later batches are
+    compared with the latest delivery. Changed rows, the ones indicators
+    must follow, are those whose staged values differ (or that are new).
     """
     incoming = stage_state(batch_raw)
     keys = incoming.select(*staging.KEY)
     old_for_keys = state.join(keys, list(staging.KEY), "left_semi")
     winners = staging.keep_one_per_key(old_for_keys.unionByName(incoming), staging.DELIVERY_TIEBREAK)
-    changed = winners.join(old_for_keys.select(*staging.STAGED_COLUMNS), list(staging.STAGED_COLUMNS), "left_anti")
-    new_state = state.join(changed.select(*staging.KEY), list(staging.KEY), "left_anti").unionByName(changed)
+    moved = winners.join(old_for_keys, list(STATE_COLUMNS), "left_anti")
+    changed = moved.join(old_for_keys.select(*staging.STAGED_COLUMNS), list(staging.STAGED_COLUMNS), "left_anti")
+    new_state = state.join(moved.select(*staging.KEY), list(staging.KEY), "left_anti").unionByName(moved)
     return new_state, changed
 
 

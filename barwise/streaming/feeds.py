@@ -113,22 +113,26 @@ def stream_fact_indicators(
 
     The staged state (winner per key with its delivery) is merged with each
     batch; only rows that changed are recomputed, from 29 rows before the
-    earliest change of each touched symbol.
+    earliest change of each touched symbol. The indicators are written
+    before the state, both tagged with the batch id: if the job stops
+    between the two writes, the replayed batch finds the old state, derives
+    the same changes and rewrites the same indicator rows; once the state
+    carries the batch id, a replay does nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = store.read_current(spark, f"{root}/state")
+        if state is not None and store.current_meta(spark, f"{root}/state") == str(batch_id):
+            return
         if state is None:
             new_state = incremental.stage_state(batch)
-            state_df = spark.read.parquet(store.replace_table(new_state, f"{root}/state", allow_empty=True))
-            ind = indicators.fact_indicators(state_df.select(*staging.STAGED_COLUMNS))
-            store.replace_table(ind, f"{root}/indicators", allow_empty=True)
-            return
-        new_state, changed = incremental.merge_state(state, batch)
-        new_state = spark.read.parquet(store.replace_table(new_state, f"{root}/state", allow_empty=True))
-        old = store.read_current(spark, f"{root}/indicators")
-        refreshed = incremental.refresh_indicators(old, new_state.select(*staging.STAGED_COLUMNS), changed)
-        store.replace_table(refreshed, f"{root}/indicators", allow_empty=True)
+            ind = indicators.fact_indicators(new_state.select(*staging.STAGED_COLUMNS))
+        else:
+            new_state, changed = incremental.merge_state(state, batch)
+            old = store.read_current(spark, f"{root}/indicators")
+            ind = incremental.refresh_indicators(old, new_state.select(*staging.STAGED_COLUMNS), changed)
+        store.replace_table(ind, f"{root}/indicators", allow_empty=True, meta=str(batch_id))
+        store.replace_table(new_state, f"{root}/state", allow_empty=True, meta=str(batch_id))
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)
