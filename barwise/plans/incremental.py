@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import valid_bar
+from barwise.functions.columns import midnight_ntz, valid_bar
 from barwise.operators import forecast as fc
 from barwise.operators import history, indicators, quality, staging
 from barwise.sources import store, tables
@@ -310,32 +310,68 @@ def daily_run_backfill(spark: SparkSession, base: str) -> DataFrame:
 # ---- forecast drift ---------------------------------------------------------
 
 
+def forecasts_as_of(raw: DataFrame, runs: DataFrame, days: list[date], horizon: int = 7, level: float = 0.95) -> DataFrame:
+    """The forecast of every series as each listed run day knew it, all days in one pass.
+
+    A load is known from its run day on, so each valid landed row is copied
+    once into every listed day at or after its run day (at most len(days)
+    copies). Staging, fitting and forecasting are then grouped by
+    (as_of, ...), so every day shares one shuffle per step instead of one
+    job per day. Returns as_of, series, h, ts, forecast and the bounds.
+    """
+    listed = F.array(*[F.lit(d) for d in days])
+    load_days = runs.select("load_id", F.explode(F.filter(listed, lambda d: d >= F.col("run_date"))).alias("as_of"))
+    norm = staging.normalize(staging.valid_rows(raw)).join(load_days, "load_id")
+    staged = staging.keep_one_per_key(norm, staging.DELIVERY_TIEBREAK, ("as_of",) + staging.KEY)
+    series = staged.select(
+        "as_of",
+        F.col("symbol").alias("series"),
+        midnight_ntz("trade_date").alias("ts"),
+        F.col("close_price").cast("double").alias("value"),
+    )
+    model = fc.fit_drift(series, ("as_of", "series"))
+    return fc.predict(model, horizon, level, "day", ("as_of", "series"))
+
+
+def record_forecast_runs(spark: SparkSession, forecasts: DataFrame, root: str) -> DataFrame:
+    """Apply forecast runs to the forecast history at `root`; read it back.
+
+    The history is keyed by (series, ts) and watches the forecast value, so
+    every revision of a forecast for a date is a new version. Runs not newer
+    than the history's latest version were recorded before and are skipped,
+    so recording the same runs again changes nothing.
+    """
+    batches = forecasts.select(
+        "series",
+        "ts",
+        "forecast",
+        "lower_bound",
+        "upper_bound",
+        F.col("as_of").cast("timestamp").alias("run_ts"),
+        F.unix_date("as_of").cast("bigint").alias("load_id"),
+    )
+    current = store.read_current(spark, root)
+    if current is not None:
+        newest = current.agg(F.max("valid_from").alias("t")).first()["t"]
+        if newest is not None:
+            batches = batches.where(F.col("run_ts") > F.lit(newest))
+    # A forecast has one row per (run, series, step) and no NULL key, so the
+    # batch checks, which would evaluate the forecasts twice more, are skipped.
+    hist = history.apply_batches(current, batches, key=("series", "ts"), check=("forecast",), validate=False)
+    return spark.read.parquet(store.replace_table(hist, root, allow_empty=True))
+
+
 def forecast_drift(spark: SparkSession, base: str, runs_to_keep: int = 3) -> DataFrame:
-    """History of forecast values across successive runs.
+    """History of forecast values across the latest `runs_to_keep` run days.
 
-    Each of the latest `runs_to_keep` run days forecasts from the staged bars
-    known by then (loads with run_date <= day); the forecasts are applied to
-    a type-2 history keyed by (series, ts) that watches the forecast value,
-    so every revision of a forecast for a date is a new version.
+    Each run day forecasts from the staged bars known by then (loads with
+    run_date <= day). The runs are recorded in a type-2 history keyed by
+    (series, ts); each version carries the forecast it replaced.
     """
     raw = tables.price_loads(spark, base)
     runs = tables.load_runs(spark, base)
-    days = [r["run_date"] for r in runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(runs_to_keep).collect()]
+    latest = runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(runs_to_keep)
+    days = sorted(r["run_date"] for r in latest.collect())
     root = store.new_folder(spark, "forecast_history")
-    for i, day in enumerate(sorted(days)):
-        known = raw.join(runs.where(F.col("run_date") <= F.lit(day)).select("load_id"), "load_id", "left_semi")
-        series = fc.as_series(fc.training_input(staging.stage(known)))
-        forecast = fc.forecast_table(fc.fit_drift(series), 7, 0.95).select(
-            "series",
-            "ts",
-            "forecast",
-            "lower_bound",
-            "upper_bound",
-            F.lit(datetime.combine(day, datetime.min.time())).cast("timestamp").alias("run_ts"),
-            F.lit(i).cast("bigint").alias("load_id"),
-        )
-        current = store.read_current(spark, root)
-        hist = history.apply_batches(current, forecast, key=("series", "ts"), check=("forecast",))
-        store.replace_table(hist, root, allow_empty=True)
-    hist = store.read_current(spark, root)
+    hist = record_forecast_runs(spark, forecasts_as_of(raw, runs, days), root)
     return history.revisions(hist, ("series", "ts"), "forecast")
