@@ -26,6 +26,7 @@ runs as JVM expressions; nothing is collected but the coefficients.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -170,7 +171,13 @@ def train_and_forecast(
 ) -> DataFrame:
     """Train on every series, save the model, reload it and forecast."""
     features = feature_rows(series_df)
-    fitted = fit(training_rows(features))
+    # The solver and its summary pass over the rows several times; keeping
+    # them (memory, then disk) saves re-running staging and the windows.
+    train = training_rows(features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit(train)
+    finally:
+        train.unpersist()
     if fitted is None:
         return _empty_forecast(spark)
     save(spark, fitted[0], fitted[1], model_folder)
