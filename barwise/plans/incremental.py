@@ -151,26 +151,29 @@ def refresh_indicators_incremental(spark: SparkSession, base: str) -> DataFrame:
 # ---- tested snapshot -----------------------------------------------------
 
 
-def history_watermark(spark: SparkSession, root: str) -> tuple[str, int] | None:
+def history_watermark(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    """The last applied batch of a history: (run_ts in epoch microseconds, load_id)."""
     meta = store.current_meta(spark, root)
     if not meta:
         return None
-    ts, load = meta.split("|")
-    return ts, int(load)
+    micros, load = meta.split("|")
+    return int(micros), int(load)
 
 
 def apply_to_history(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
     """Apply staged batches to the published history, all or nothing.
 
     Batches at or below the stored high-water mark (run_ts, load_id) were
-    applied before and are skipped, so a replayed batch changes nothing.
+    applied before and are skipped, so a replayed batch changes nothing. The
+    mark is kept as epoch microseconds computed by Spark, so it does not
+    depend on the time zone of the driver process.
     """
     mark = history_watermark(spark, root)
+    us = F.unix_micros("run_ts")
     if mark is not None:
-        ts, load = mark
-        t = F.lit(ts).cast("timestamp")
-        batches = batches.where((F.col("run_ts") > t) | ((F.col("run_ts") == t) & (F.col("load_id") > load)))
-    top = batches.select(F.max(F.struct("run_ts", "load_id")).alias("m")).first()["m"]
+        micros, load = mark
+        batches = batches.where((us > F.lit(micros)) | ((us == F.lit(micros)) & (F.col("load_id") > F.lit(load))))
+    top = batches.select(F.max(F.struct(us.alias("us"), F.col("load_id"))).alias("m")).first()["m"]
     current = store.read_current(spark, root)
     if top is None:
         if current is not None:
@@ -178,7 +181,7 @@ def apply_to_history(spark: SparkSession, batches: DataFrame, root: str) -> Data
         empty = history.apply_batches(None, batches, validate=False)
         return spark.read.parquet(store.replace_table(empty, root, allow_empty=True))
     updated = history.apply_batches(current, batches)
-    stamp = f"{top['run_ts'].strftime('%Y-%m-%d %H:%M:%S.%f')}|{top['load_id']}"
+    stamp = f"{top['us']}|{top['load_id']}"
     return spark.read.parquet(store.replace_table(updated, root, allow_empty=True, meta=stamp))
 
 
