@@ -142,28 +142,26 @@ def check_unique(raw: DataFrame) -> DataFrame:
 
 
 def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows with a non-NULL key that has no parent row."""
+    """Non-NULL child keys that have no parent row, with their row counts.
+
+    Child rows are counted per key first, a partial aggregate inside every
+    task, so only the distinct keys meet the parent in the anti-join and a
+    key holding most of the rows costs no more to move than any other.
+    """
+    counts = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("rows"))
     keys = parent.select(F.col(parent_col).alias(child_col)).where(F.col(child_col).isNotNull())
-    return child.where(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
+    return counts.join(keys, child_col, "left_anti")
 
 
 def check_relationships(staged: DataFrame, tickers: DataFrame, raw: DataFrame, runs: DataFrame) -> DataFrame:
     """Referential tests: staged symbols without a ticker, loads without a run."""
-    sym = (
-        orphans(staged.select("symbol"), "symbol", tickers, "symbol")
-        .groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("stg_prices.symbol->tickers.symbol").alias("test"), F.col("symbol").alias("value"), "rows")
+    sym = orphans(staged.select("symbol"), "symbol", tickers, "symbol").select(
+        F.lit("stg_prices.symbol->tickers.symbol").alias("test"), F.col("symbol").alias("value"), "rows"
     )
-    loads = (
-        orphans(raw.select("load_id"), "load_id", runs, "load_id")
-        .groupBy("load_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(
-            F.lit("price_loads.load_id->load_runs.load_id").alias("test"),
-            F.col("load_id").cast("string").alias("value"),
-            "rows",
-        )
+    loads = orphans(raw.select("load_id"), "load_id", runs, "load_id").select(
+        F.lit("price_loads.load_id->load_runs.load_id").alias("test"),
+        F.col("load_id").cast("string").alias("value"),
+        "rows",
     )
     return sym.unionByName(loads)
 
@@ -194,10 +192,10 @@ def check_suite(
         .agg(*_summary("stg_prices", "unique", "symbol,trade_date", F.coalesce(F.sum("n"), F.lit(0))))
     )
     sym = orphans(staged.select("symbol"), "symbol", tickers, "symbol").agg(
-        *_summary("stg_prices", "relationships", "symbol", F.count(F.lit(1)))
+        *_summary("stg_prices", "relationships", "symbol", F.coalesce(F.sum("rows"), F.lit(0)))
     )
     loads = orphans(raw.select("load_id"), "load_id", runs, "load_id").agg(
-        *_summary("price_loads", "relationships", "load_id", F.count(F.lit(1)))
+        *_summary("price_loads", "relationships", "load_id", F.coalesce(F.sum("rows"), F.lit(0)))
     )
     out = nn
     for p in (accepted, unique, sym, loads):

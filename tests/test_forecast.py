@@ -129,3 +129,31 @@ def test_metrics_hold_out_the_last_rows(spark):
     assert math.isclose(got["mae"], sum(abs(e) for e in errs) / 7, rel_tol=1e-9)
     assert math.isclose(got["mse"], sum(e * e for e in errs) / 7, rel_tol=1e-9)
     assert math.isclose(got["mape"], sum(abs(e) / abs(a) for e, a in zip(errs, actual)) / 7, rel_tol=1e-9)
+
+
+def test_saved_model_forecasts_like_the_fitted_one(spark):
+    from barwise.plans import batch
+    from barwise.sources import store
+
+    rng = random.Random(4)
+    rows = _series(rng, "A", 25) + _series(rng, "B", 2)
+    model = forecast.fit_drift(spark.createDataFrame(rows, SCHEMA))
+    root = store.new_folder(spark, "models")
+    batch.save_model(spark, model, root, "m")
+    batch.save_model(spark, model.where("series = 'A'"), root, "m")  # replaced by name
+    loaded = batch.load_model(spark, root, "m")
+    direct = sorted(tuple(r) for r in forecast.forecast_table(model.where("series = 'A'")).collect())
+    assert sorted(tuple(r) for r in forecast.forecast_table(loaded).collect()) == direct
+
+
+def test_actuals_and_forecast_rows_have_one_kind(spark):
+    rng = random.Random(6)
+    rows = _series(rng, '"A"', 12)
+    train = spark.createDataFrame([(r[1], r[2], r[0]) for r in rows], "date_v1 timestamp, close double, symbol string")
+    fcast = forecast.forecast_table(forecast.fit_drift(spark.createDataFrame(rows, SCHEMA)), 7, 0.95)
+    both = forecast.actuals_and_forecast(train, fcast).collect()
+    assert len(both) == 12 + 7
+    for r in both:
+        assert (r["actual"] is None) != (r["forecast"] is None)
+        assert (r["forecast"] is None) == (r["lower_bound"] is None) == (r["upper_bound"] is None)
+    assert {r["symbol"] for r in both if r["forecast"] is not None} == {"A"}

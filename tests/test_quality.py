@@ -124,3 +124,16 @@ def test_missing_trading_days(spark):
         mine = sorted(d for s, d in rows if s == sym)
         expected += [(sym, d) for d in sorted(on_any) if mine[0] < d < mine[-1] and d not in mine]
     assert got == sorted(expected)
+
+
+def test_relationships_count_orphan_rows(spark):
+    rows = _odd_raw() + [(9, "AAA", dt.date(2024, 1, 5), 1.0, 1.0, 1.0, 1.0, 1.0, dt.datetime(2024, 1, 6))] * 3
+    raw = spark.createDataFrame(rows, RAW)
+    runs = spark.createDataFrame([(1,), (2,), (3,)], "load_id bigint")
+    staged = spark.createDataFrame([("AAA",), ("AAA",), ("ZZZ",), (None,)], "symbol string")
+    tickers = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    got = sorted(tuple(r) for r in quality.check_relationships(staged, tickers, raw, runs).collect())
+    assert got == [
+        ("price_loads.load_id->load_runs.load_id", "9", 3),
+        ("stg_prices.symbol->tickers.symbol", "ZZZ", 1),
+    ]
