@@ -67,15 +67,16 @@ def schema_contract(raw: DataFrame) -> DataFrame:
 
     Each rule is counted over all rows independently; NaN counts as NULL.
     `key_repeated` counts every row whose (load_id, symbol, date) occurs more
-    than once.
+    than once; a batch without `load_id` is one load, keyed by (symbol, date).
     """
+    key = tuple(c for c in ("load_id", "symbol", "date") if c in raw.columns)
     counts = raw.agg(
         F.count_if(F.col("symbol").isNull()).alias("symbol_null"),
         F.count_if(F.col("date").isNull()).alias("date_null"),
         *[F.count_if(is_missing(m)).alias(f"{m}_null") for m in ("open", "close", "min", "max", "volume")],
         F.count_if(F.length("symbol") > MAX_SYMBOL_LENGTH).alias("symbol_too_long"),
     )
-    repeated = repeated_key_rows(raw).agg(
+    repeated = repeated_key_rows(raw, key).agg(
         F.lit("key_repeated").alias("rule"), F.coalesce(F.sum("n"), F.lit(0)).alias("failures")
     )
     per_row = _rows_from_counts(counts, list(RAW_RULES[:-1]), "rule")

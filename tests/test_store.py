@@ -87,3 +87,27 @@ def test_work_dir_without_a_configured_folder_is_stable():
 def test_work_dir_uses_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert store.work_dir(spark) == configured.rstrip("/")
+
+
+def test_raw_refresh_is_all_or_nothing(spark):
+    import datetime as dt
+
+    from barwise.plans import batch
+
+    schema = "symbol string, date date, open double, close double, min double, max double, volume double"
+    d = dt.date(2024, 1, 2)
+    good = spark.createDataFrame([("AAA", d, 1.0, 1.5, 0.5, 2.0, 10.0), ("BBB", d, 2.0, 2.5, 1.5, 3.0, 5.0)], schema)
+    # A made-up bad row: NaN close and a symbol longer than five characters.
+    bad = spark.createDataFrame([("TOOLONG", d, 1.0, float("nan"), 1.0, 1.0, 1.0)], schema)
+    root = store.new_folder(spark, "raw")
+    batch.refresh_raw_table(good, root)
+    first = _rows(store.read_current(spark, root))
+    with pytest.raises(ValueError):
+        batch.refresh_raw_table(good.unionByName(bad), root, policy="reject")
+    with pytest.raises(store.RejectedWrite):
+        batch.refresh_raw_table(good.limit(0), root)
+    assert _rows(store.read_current(spark, root)) == first
+    batch.refresh_raw_table(good.unionByName(bad), root, policy="drop")
+    assert _rows(store.read_current(spark, root)) == first
+    batch.refresh_raw_table(good.where("symbol = 'AAA'"), root)
+    assert [r[0] for r in _rows(store.read_current(spark, root))] == ["AAA"]
