@@ -73,6 +73,7 @@ def fact_indicators(
     short_rows: int = 7,
     long_rows: int = 30,
     rsi_rows: int = 14,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Daily return, moving means, close volatility and RSI per symbol and day.
 
@@ -84,9 +85,12 @@ def fact_indicators(
     - rsi_14 = 100 * G / (G + L), G and L being the sums of gains and losses
       over up to 14 rows; NULL when L is 0 or NULL. This is the simple-mean
       RSI (the frame counts cancel), not Wilder's smoothing.
+
+    `by` names extra columns that split the series further (such as the run
+    day of a replay); they lead the output columns.
     """
-    w = series_window()
-    gl = with_gain_loss(staged.select("symbol", "trade_date", "close_price"), w)
+    w = Window.partitionBy(*by, "symbol").orderBy("trade_date")
+    gl = with_gain_loss(staged.select(*by, "symbol", "trade_date", "close_price"), w)
     prev = F.col("prev_close_price")
     diff = (F.col("close_price") - prev).cast("double")
     daily_return = F.when(prev != 0, F.try_divide(diff, prev.cast("double")))
@@ -96,6 +100,7 @@ def fact_indicators(
     loss_sum = F.sum("loss").over(rsi_frame)
     rsi = F.when(loss_sum > 0, 100.0 * g.cast("double") / (g + loss_sum).cast("double"))
     return gl.select(
+        *by,
         "symbol",
         "trade_date",
         "close_price",

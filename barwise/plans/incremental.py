@@ -313,19 +313,29 @@ def daily_run_backfill(spark: SparkSession, base: str) -> DataFrame:
 # ---- forecast drift ---------------------------------------------------------
 
 
-def forecasts_as_of(raw: DataFrame, runs: DataFrame, days: list[date], horizon: int = 7, level: float = 0.95) -> DataFrame:
-    """The forecast of every series as each listed run day knew it, all days in one pass.
+def staged_by_run_day(raw: DataFrame, runs: DataFrame, days: list[date]) -> DataFrame:
+    """The staged bars as each listed run day knew them, with that day as `as_of`.
 
     A load is known from its run day on, so each valid landed row is copied
     once into every listed day at or after its run day (at most len(days)
-    copies). Staging, fitting and forecasting are then grouped by
-    (as_of, ...), so every day shares one shuffle per step instead of one
-    job per day. Returns as_of, series, h, ts, forecast and the bounds.
+    copies) and one grouped aggregate keyed by (as_of, symbol, trade_date)
+    picks every day's winners in a single shuffle.
     """
     listed = F.array(*[F.lit(d) for d in days])
     load_days = runs.select("load_id", F.explode(F.filter(listed, lambda d: d >= F.col("run_date"))).alias("as_of"))
     norm = staging.normalize(staging.valid_rows(raw)).join(load_days, "load_id")
     staged = staging.keep_one_per_key(norm, staging.DELIVERY_TIEBREAK, ("as_of",) + staging.KEY)
+    return staged.select("as_of", *staging.STAGED_COLUMNS)
+
+
+def forecasts_as_of(raw: DataFrame, runs: DataFrame, days: list[date], horizon: int = 7, level: float = 0.95) -> DataFrame:
+    """The forecast of every series as each listed run day knew it, all days in one pass.
+
+    Staging, fitting and forecasting are grouped by (as_of, ...), so every
+    day shares one shuffle per step instead of one job per day. Returns
+    as_of, series, h, ts, forecast and the bounds.
+    """
+    staged = staged_by_run_day(raw, runs, days)
     series = staged.select(
         "as_of",
         F.col("symbol").alias("series"),
@@ -378,3 +388,44 @@ def forecast_drift(spark: SparkSession, base: str, runs_to_keep: int = 3) -> Dat
     root = store.new_folder(spark, "forecast_history")
     hist = record_forecast_runs(spark, forecasts_as_of(raw, runs, days), root)
     return history.revisions(hist, ("series", "ts"), "forecast")
+
+
+# ---- indicator revisions ----------------------------------------------------
+
+INDICATOR_VALUES = ("close_price", "prev_close_price", "daily_return", "ma_7", "ma_30", "vol_30", "rsi_14")
+
+
+def indicator_revisions(spark: SparkSession, base: str, runs_to_keep: int = 3) -> DataFrame:
+    """How indicator rows changed between the latest `runs_to_keep` run days.
+
+    Each run day's indicators are computed from the bars known by then, all
+    days in one pass (partitioned by day and symbol). They are recorded in a
+    type-2 history keyed by (symbol, trade_date) that watches every indicator
+    value, so a late or corrected bar shows up as a new version of its own
+    row and of the later rows whose frames include it. Returns every version
+    after a row's first, with the close, 30-row mean and RSI it replaced.
+    """
+    raw = tables.price_loads(spark, base)
+    runs = tables.load_runs(spark, base)
+    latest = runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(runs_to_keep)
+    days = sorted(r["run_date"] for r in latest.collect())
+    by_day = indicators.fact_indicators(staged_by_run_day(raw, runs, days), by=("as_of",))
+    batches = by_day.select(
+        *indicators.INDICATOR_COLUMNS,
+        F.col("as_of").cast("timestamp").alias("run_ts"),
+        F.unix_date("as_of").cast("bigint").alias("load_id"),
+    )
+    # One row per (day, symbol, trade_date) with no NULL key: the batch checks are not needed.
+    hist = history.apply_batches(None, batches, key=staging.KEY, check=INDICATOR_VALUES, validate=False)
+    root = store.new_folder(spark, "indicator_history")
+    hist = spark.read.parquet(store.replace_table(hist, root, allow_empty=True))
+    w = Window.partitionBy(*staging.KEY).orderBy("valid_from")
+    prev = {c: F.lag(c).over(w).alias(f"previous_{c}") for c in ("close_price", "ma_30", "rsi_14")}
+    versions = hist.select(
+        *indicators.INDICATOR_COLUMNS,
+        "valid_from",
+        "valid_to",
+        *prev.values(),
+        (F.row_number().over(w) - 1).alias("revision"),
+    )
+    return versions.where(F.col("revision") > 0)

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from barwise.operators import indicators, staging
 from barwise.plans import incremental
 from barwise.sources import store
@@ -84,3 +86,31 @@ def test_merge_current_is_order_free_and_idempotent(spark):
     expected = [(r[1], r[2], r[3], r[4], r[5], r[6], r[7], r[0], r[8]) for r in best.values()]
     for got in (forward, backward, again):
         assert_same_rows(_rows(got.select(*incremental.CURRENT_COLUMNS)), expected)
+
+
+def test_by_run_day_equals_one_job_per_day(spark, sf_small):
+    from barwise.sources import tables
+
+    raw = tables.price_loads(spark, sf_small)
+    runs = tables.load_runs(spark, sf_small)
+    days = sorted(r[0] for r in runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(3).collect())
+    by_day = indicators.fact_indicators(incremental.staged_by_run_day(raw, runs, days), by=("as_of",))
+    got = _rows(by_day)
+    expected = []
+    per_day = {}
+    for d in days:
+        known = raw.join(runs.where(F.col("run_date") <= F.lit(d)).select("load_id"), "load_id", "left_semi")
+        rows = _rows(indicators.fact_indicators(staging.stage(known)))
+        per_day[d] = {(r[0], r[1]): r for r in rows}
+        expected += [(d, *r) for r in rows]
+    assert_same_rows(got, expected, key_cols=3)
+
+    # Revisions: a row's version changes on a later day exactly when any value differs.
+    revised = {(r["symbol"], r["trade_date"], r["valid_from"].date()) for r in incremental.indicator_revisions(spark, sf_small).collect()}
+    brute = set()
+    for prev_day, day in zip(days, days[1:]):
+        for key, row in per_day[day].items():
+            old = per_day[prev_day].get(key)
+            if old is not None and repr(old) != repr(row):
+                brute.add((*key, day))
+    assert revised == brute
