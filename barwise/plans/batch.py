@@ -374,7 +374,10 @@ def refresh_raw_table(batch: DataFrame, root: str, policy: str = "reject") -> st
     checked = quality.enforce_contract(batch, policy).select(*ingest.RAW_COLUMNS)
 
     def validate(written: DataFrame) -> None:
-        quality.enforce_contract(written, "reject") if "load_id" in written.columns else _check_raw(written)
+        if "load_id" in written.columns:
+            quality.enforce_contract(written, "reject")
+        else:
+            _check_raw(written)
 
     return store.replace_table(checked, root, validate=validate)
 
