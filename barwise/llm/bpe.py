@@ -14,7 +14,7 @@ import numpy as np
 import regex
 
 #: Pieces of text kept with their ids between batches; at this many, the store starts anew.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_200_000
 #: Characters of text whose words are encoded together.
 CHUNK_CHARS = 1_000_000
 
@@ -102,7 +102,7 @@ class WordBpe:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that are new to the store."""
-        found = [[w] if w in self._special_ids else self.pattern.findall(w) for w in pieces]
+        found = [[w] if w.isalpha() or w in self._special_ids else self.pattern.findall(w) for w in pieces]
         words = [w for some in found for w in some]
         raw = [w.encode() for w in words]
         size = np.array([len(w) for w in raw], np.int64)

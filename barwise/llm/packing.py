@@ -41,10 +41,11 @@ def sequences_needed(counts: np.ndarray) -> int:
     return int((alone + wide + rest).max())
 
 
-def fillings(counts: np.ndarray, room: int) -> Iterator[list[tuple[int, int]]]:
+def fillings(counts: np.ndarray, room: int) -> Iterator[list[tuple[int, int]] | None]:
     """Undominated ways to fill `room`, those with the least waste first and longer pieces first.
 
-    One is dominated if a piece left out could replace a piece in it, using more of the room.
+    One is dominated if a piece left out could replace a piece in it, using more of the room. None stands
+    for each dominated one, so that the caller can limit the search.
     """
     sizes = np.flatnonzero(counts[: room + 1]).tolist()
     # Bit t of reach[i]: the i shortest lengths have pieces that add up to t.
@@ -73,9 +74,8 @@ def fillings(counts: np.ndarray, room: int) -> Iterator[list[tuple[int, int]]]:
         if reach[-1] >> room - waste & 1:
             for filling in exact(len(sizes), room - waste):
                 used = dict(filling)
-                free = lambda n: counts[n] > used.get(n, 0)
-                if not any(free(x) for n in [0, *used] for x in range(n + 1, n + waste + 1)):
-                    yield filling
+                better = any(counts[x] > used.get(x, 0) for n in [0, *used] for x in range(n + 1, n + waste + 1))
+                yield None if better else filling
 
 
 def best_fit(counts: np.ndarray) -> list[Filling]:
@@ -103,17 +103,20 @@ def plan_sequences(counts: np.ndarray, branches: int = 20_000) -> list[Filling]:
 
     `counts[n]` is the number of pieces of length n; the last index is the capacity. The best fit is the
     first solution. A branch ends when its sequences and the lower bound of what is left reach the best
-    solution so far. The search ends when that meets the lower bound of all, or after `branches` steps.
+    solution so far. The search ends when that meets the lower bound of all, or after `branches` fillings looked at.
     Each filling is tried as often as the pieces allow, then once.
     """
     best, least = best_fit(counts), sequences_needed(counts)
     fewest = sum(times for _, times in best)
 
-    def options(left: np.ndarray) -> Iterator[tuple[np.ndarray, Filling]]:
+    def options(left: np.ndarray) -> Iterator[tuple[np.ndarray, Filling] | None]:
         longest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[longest] -= 1
         for filling in fillings(others, len(left) - 1 - longest):
+            if filling is None:
+                yield None
+                continue
             uses = dict(filling)
             uses[longest] = uses.get(longest, 0) + 1
             for most in (None, 1):
@@ -126,11 +129,13 @@ def plan_sequences(counts: np.ndarray, branches: int = 20_000) -> list[Filling]:
     path: list[Filling] = []
     open_ = [options(counts)] if counts.any() else []
     while open_ and fewest > least and branches:
-        if (found := next(open_[-1], None)) is None:
+        if (found := next(open_[-1], ())) == ():
             open_.pop()
             path = path[:-1]
             continue
         branches -= 1
+        if found is None:
+            continue
         left, filling = found
         used = sum(times for _, times in path) + filling[1]
         if used + sequences_needed(left) >= fewest:
