@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barwise.llm.language import fit_languages, identify_languages
 from barwise.llm.packing import pack_documents
+from barwise.llm.quality import fit_quality, score_quality
 from barwise.llm.tokens import count_tokens, round_trip_digests
 
+#: Documents that score lower are taken as poor.
+KEPT_QUALITY = 0.3
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part of the corpus that models don't learn from; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -25,3 +36,18 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in as few full training sequences as can be found."""
     return pack_documents(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labelled ones that are not held out for tests."""
+    docs = table(spark, folder, "documents")
+    weights = fit_quality(docs, table(spark, folder, "labels").where(~held_out(5, 0)))
+    scored = score_quality(docs.select("doc_id", held_out(5, 0).alias("held_out"), "text"), weights)
+    return scored.withColumn("predicted", (F.col("score") >= KEPT_QUALITY).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the tagged ones that are not held out for tests."""
+    docs = table(spark, folder, "documents")
+    model = fit_languages(docs.where(~held_out(4, 2)))
+    return identify_languages(docs.select("doc_id", held_out(4, 2).alias("held_out"), "text"), model)
