@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from barwise.llm.language import fit_languages, identify_languages
 from barwise.llm.packing import pack_documents
 from barwise.llm.quality import fit_quality, score_quality
+from barwise.llm.simhash import near_duplicates
+from barwise.llm.topk import top_inner_products
+from barwise.llm.vectors import near_duplicate_vectors
 from barwise.llm.tokens import count_tokens, round_trip_digests
 
 #: Documents that score lower are taken as poor.
@@ -51,3 +54,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = fit_languages(docs.where(~held_out(4, 2)))
     return identify_languages(docs.select("doc_id", held_out(4, 2).alias("held_out"), "text"), model)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, to measure approximate indexes."""
+    return top_inner_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, its links with nearly equal vectors of its label and the one that is kept for them."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
