@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.html import extract_text
 from barwise.llm.language import fit_languages, identify_languages
 from barwise.llm.packing import pack_documents
 from barwise.llm.quality import fit_quality, score_quality
 from barwise.llm.simhash import near_duplicates
 from barwise.llm.topk import top_inner_products
 from barwise.llm.vectors import near_duplicate_vectors
+from barwise.llm.warc import header_field, read_archive, write_archive
+from barwise.sources.store import new_folder
 from barwise.llm.tokens import count_tokens, round_trip_digests
 
 #: Documents that score lower are taken as poor.
@@ -69,3 +72,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every vector, its links with nearly equal vectors of its label and the one that is kept for them."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archive back and report each record's payload and the record it repeats."""
+    path = new_folder(spark, "archive")
+    write_archive(table(spark, folder, "pages"), path)
+    number = lambda name: F.regexp_extract(header_field(name), r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+    return read_archive(spark, path).select(
+        number("WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest",
+        header_field("WARC-Type").alias("record_type"), number("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, for use as training documents."""
+    return extract_text(table(spark, folder, "pages"))

@@ -68,7 +68,7 @@ def train(examples: list[tuple[str | None, int]], rounds: int = 3) -> np.ndarray
     for _ in range(rounds):
         for (at, value), (_, label) in zip(ready, examples):
             model.learn(at, value, np.array([float(label)]))
-    return model.weights().astype(np.float32)
+    return model.weights()[:, 0].astype(np.float32)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:

@@ -80,7 +80,7 @@ def _blocks(vectors: DataFrame, reach: float) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "block": [next(number)], "label": part["label"][:1], "size": part["size"][:1], **bounds,
                         "keys": pa.array([part["key"].to_pylist()]), "copies": pa.array([part["copies"].to_pylist()]), "data": [data],
-                    })
+                    })
 
     bounds = ", ".join(f"{n}_low double, {n}_high double" for n in names)
     label = vectors.schema["label"].dataType.simpleString()
