@@ -108,7 +108,8 @@ def apply_batches(
 
 def snapshot_replay(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """The bar history after applying every load, in start-time order."""
-    return apply_batches(None, load_batches(raw, runs))
+    # Each batch was grouped by its key, so its keys need no check.
+    return apply_batches(None, load_batches(raw, runs), validate=False)
 
 
 def as_of(history: DataFrame, t: str | Column) -> DataFrame:

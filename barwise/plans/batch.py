@@ -17,7 +17,7 @@ from barwise.operators import forecast as fc
 from barwise.operators import history, indicators, ingest, learned, loads, quality, reports, staging
 from barwise.sources import store, tables
 
-AS_OF_INSTANT = "2022-06-30 00:00:00"
+AS_OF_INSTANT = "2022-06-30 00:00:00+00:00"
 WIDE_AS_OF = "2026-12-31"
 POSITION_AS_OF = "2026-12-31"
 TREND_START, TREND_END = "2025-01-01", "2025-12-31"
@@ -80,10 +80,11 @@ def schema_contract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_bars(spark: SparkSession, base: str) -> DataFrame:
-    """Write invalid landed rows to a quarantine table and return it."""
+    """Split landed rows: valid ones to a table for later steps, invalid ones to a quarantine table, which is returned."""
     raw = tables.price_loads(spark, base)
     root = store.new_folder(spark, "quarantine")
-    version = store.replace_table(staging.invalid_rows(raw), root, allow_empty=True)
+    store.replace_table(staging.valid_rows(raw), f"{root}/valid", allow_empty=True)
+    version = store.replace_table(staging.invalid_rows(raw), f"{root}/invalid", allow_empty=True)
     return spark.read.parquet(version)
 
 
@@ -116,6 +117,13 @@ def check_suite(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def require_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Run every data test and stop with `FailedChecks`, which names the failed ones, unless all pass."""
+    summary = check_suite(spark, base).collect()
+    quality.raise_on_failure(summary)
+    return spark.createDataFrame(summary, quality.SUMMARY_SCHEMA)
+
+
 def bar_sanity_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.bar_sanity_check(tables.price_loads(spark, base))
 
@@ -285,14 +293,11 @@ def train_forecast_job(spark: SparkSession, staged: DataFrame, out_root: str, mo
     series = fc.as_series(train)
     model_version = save_model(spark, fc.fit_drift(series), f"{out_root}/models", model_name)
     model = spark.read.parquet(model_version)
-    skipped = model.where(F.col("status") != fc.STATUS_OK).select("series", "n", "status")
-    metrics = fc.forecast_metrics(series, HORIZON, LEVEL)
-    forecast = spark.read.parquet(
-        store.replace_table(fc.forecast_table(model, HORIZON, LEVEL), f"{out_root}/forecast", allow_empty=True)
-    )
-    combined = spark.read.parquet(
-        store.replace_table(fc.actuals_and_forecast(train, forecast), f"{out_root}/actuals_forecast", allow_empty=True)
-    )
+    publish = lambda df, name: spark.read.parquet(store.replace_table(df, f"{out_root}/{name}", allow_empty=True))
+    skipped = publish(model.where(F.col("status") != fc.STATUS_OK).select("series", "n", "status"), "skipped")
+    metrics = publish(fc.forecast_metrics(series, HORIZON, LEVEL), "metrics")
+    forecast = publish(fc.forecast_table(model, HORIZON, LEVEL), "forecast")
+    combined = publish(fc.actuals_and_forecast(train, forecast), "actuals_forecast")
     return {"train": train, "model": model, "skipped": skipped, "metrics": metrics, "forecast": forecast, "combined": combined}
 
 
@@ -338,7 +343,9 @@ def snapshot_scd2(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, base: str) -> DataFrame:
-    hist = history.snapshot_replay(tables.price_loads(spark, base), tables.load_runs(spark, base))
+    # Loads that start later can't have been known then.
+    started = tables.load_runs(spark, base).where(F.col("started_at") <= F.lit(AS_OF_INSTANT).cast("timestamp"))
+    hist = history.snapshot_replay(tables.price_loads(spark, base), started)
     return history.snapshot_as_of(hist, AS_OF_INSTANT)
 
 

@@ -8,14 +8,14 @@ history batch at or below the stored high-water mark is not applied twice.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import midnight_ntz, valid_bar
+from barwise.functions.columns import valid_bar
 from barwise.operators import forecast as fc
-from barwise.operators import history, indicators, quality, staging
+from barwise.operators import history, indicators, quality, replay, staging
 from barwise.sources import store, tables
 
 CURRENT_COLUMNS = ("symbol", "date", "open", "close", "min", "max", "volume", "load_id", "loaded_at")
@@ -242,11 +242,12 @@ def daily_run_job(spark: SparkSession, base: str, root: str, as_of: date) -> Dat
     from barwise.plans.batch import train_forecast_job
 
     summary, passed = transform_test_snapshot_job(
-        spark, raw, tickers, known_runs, root, datetime.combine(as_of, datetime.min.time()), int(as_of.strftime("%Y%m%d"))
+        spark, raw, tickers, known_runs, root, datetime.combine(as_of, datetime.min.time(), UTC), int(as_of.strftime("%Y%m%d"))
     )
     staged = spark.table("stg_prices")
     outputs = train_forecast_job(spark, staged, f"{root}/forecast")
     forecast_rows = outputs["forecast"].count()
+    record_forecast_runs(spark, outputs["forecast"].withColumn("as_of", F.lit(as_of)), f"{root}/forecast_history")
     steps = [
         ("ingest", len(appended), "loads appended"),
         ("tests", sum(1 for r in summary.collect() if not r["passed"]), "failed tests"),
@@ -291,13 +292,13 @@ def last_run_date(runs: DataFrame) -> date:
 
 
 def daily_run(spark: SparkSession, base: str) -> DataFrame:
-    """The run for the latest as-of day in the run log, run twice."""
+    """The run for the latest as-of day in the run log, run twice; returns the first run's report."""
     runs = tables.load_runs(spark, base)
     as_of = last_run_date(runs)
     root = store.new_folder(spark, "daily")
     first = daily_run_job(spark, base, root, as_of)
-    first.collect()
-    return daily_run_job(spark, base, root, as_of)
+    daily_run_job(spark, base, root, as_of)
+    return first
 
 
 def daily_run_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -313,37 +314,13 @@ def daily_run_backfill(spark: SparkSession, base: str) -> DataFrame:
 # ---- forecast drift ---------------------------------------------------------
 
 
-def staged_by_run_day(raw: DataFrame, runs: DataFrame, days: list[date]) -> DataFrame:
-    """The staged bars as each listed run day knew them, with that day as `as_of`.
+def forecasts_as_of(raw: DataFrame, runs: DataFrame, horizon: int = 7, level: float = 0.95) -> DataFrame:
+    """The forecast of every series as of each run day that changed it.
 
-    A load is known from its run day on, so each valid landed row is copied
-    once into every listed day at or after its run day (at most len(days)
-    copies) and one grouped aggregate keyed by (as_of, symbol, trade_date)
-    picks every day's winners in a single shuffle.
+    Returns as_of, series, h, ts, forecast and the bounds. On other run days the forecast is the same.
     """
-    listed = F.array(*[F.lit(d) for d in days])
-    load_days = runs.select("load_id", F.explode(F.filter(listed, lambda d: d >= F.col("run_date"))).alias("as_of"))
-    norm = staging.normalize(staging.valid_rows(raw)).join(load_days, "load_id")
-    staged = staging.keep_one_per_key(norm, staging.DELIVERY_TIEBREAK, ("as_of",) + staging.KEY)
-    return staged.select("as_of", *staging.STAGED_COLUMNS)
-
-
-def forecasts_as_of(raw: DataFrame, runs: DataFrame, days: list[date], horizon: int = 7, level: float = 0.95) -> DataFrame:
-    """The forecast of every series as each listed run day knew it, all days in one pass.
-
-    Staging, fitting and forecasting are grouped by (as_of, ...), so every
-    day shares one shuffle per step instead of one job per day. Returns
-    as_of, series, h, ts, forecast and the bounds.
-    """
-    staged = staged_by_run_day(raw, runs, days)
-    series = staged.select(
-        "as_of",
-        F.col("symbol").alias("series"),
-        midnight_ntz("trade_date").alias("ts"),
-        F.col("close_price").cast("double").alias("value"),
-    )
-    model = fc.fit_drift(series, ("as_of", "series"))
-    return fc.predict(model, horizon, level, "day", ("as_of", "series"))
+    models = replay.forecast_models(replay.bar_versions(raw, runs))
+    return fc.predict(models, horizon, level, "day", ("as_of", "series"))
 
 
 def record_forecast_runs(spark: SparkSession, forecasts: DataFrame, root: str) -> DataFrame:
@@ -374,19 +351,15 @@ def record_forecast_runs(spark: SparkSession, forecasts: DataFrame, root: str) -
     return spark.read.parquet(store.replace_table(hist, root, allow_empty=True))
 
 
-def forecast_drift(spark: SparkSession, base: str, runs_to_keep: int = 3) -> DataFrame:
-    """History of forecast values across the latest `runs_to_keep` run days.
+def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
+    """History of forecast values across all run days.
 
     Each run day forecasts from the staged bars known by then (loads with
     run_date <= day). The runs are recorded in a type-2 history keyed by
     (series, ts); each version carries the forecast it replaced.
     """
-    raw = tables.price_loads(spark, base)
-    runs = tables.load_runs(spark, base)
-    latest = runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(runs_to_keep)
-    days = sorted(r["run_date"] for r in latest.collect())
-    root = store.new_folder(spark, "forecast_history")
-    hist = record_forecast_runs(spark, forecasts_as_of(raw, runs, days), root)
+    forecasts = forecasts_as_of(tables.price_loads(spark, base), tables.load_runs(spark, base))
+    hist = record_forecast_runs(spark, forecasts, store.new_folder(spark, "forecast_history"))
     return history.revisions(hist, ("series", "ts"), "forecast")
 
 
@@ -395,21 +368,18 @@ def forecast_drift(spark: SparkSession, base: str, runs_to_keep: int = 3) -> Dat
 INDICATOR_VALUES = ("close_price", "prev_close_price", "daily_return", "ma_7", "ma_30", "vol_30", "rsi_14")
 
 
-def indicator_revisions(spark: SparkSession, base: str, runs_to_keep: int = 3) -> DataFrame:
-    """How indicator rows changed between the latest `runs_to_keep` run days.
+def indicator_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How indicator rows changed over all run days.
 
-    Each run day's indicators are computed from the bars known by then, all
-    days in one pass (partitioned by day and symbol). They are recorded in a
-    type-2 history keyed by (symbol, trade_date) that watches every indicator
-    value, so a late or corrected bar shows up as a new version of its own
-    row and of the later rows whose frames include it. Returns every version
-    after a row's first, with the close, 30-row mean and RSI it replaced.
+    Each run day's indicators follow from the bars known by then. They are
+    recorded in a type-2 history keyed by (symbol, trade_date) that watches
+    every indicator value, so a late or corrected bar shows up as a new
+    version of its own row and of the later rows whose frames include it.
+    Returns every version after a row's first, with the close, 30-row mean
+    and RSI it replaced.
     """
-    raw = tables.price_loads(spark, base)
-    runs = tables.load_runs(spark, base)
-    latest = runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(runs_to_keep)
-    days = sorted(r["run_date"] for r in latest.collect())
-    by_day = indicators.fact_indicators(staged_by_run_day(raw, runs, days), by=("as_of",))
+    versions = replay.bar_versions(tables.price_loads(spark, base), tables.load_runs(spark, base))
+    by_day = replay.changed_indicators(versions)
     batches = by_day.select(
         *indicators.INDICATOR_COLUMNS,
         F.col("as_of").cast("timestamp").alias("run_ts"),

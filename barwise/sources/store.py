@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     if not conf_dir:
         conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         # `spark.checkpoint.dir` is fixed once the session starts, so the
         # folder is recorded on the context, where later calls find it.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwise-"))

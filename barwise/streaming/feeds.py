@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import valid_bar
 from barwise.operators import history, indicators, ingest, staging
 from barwise.plans import incremental
 from barwise.sources import store, tables
@@ -27,6 +26,11 @@ def _run(query_builder, checkpoint: str, max_files: int | None) -> None:
         raise q.exception()
 
 
+def batch_key(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch; a new checkpoint numbers its batches anew, so the key holds the query's id too."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def _reader(spark: SparkSession, schema, max_files: int | None):
     r = spark.readStream.schema(schema)
     if max_files:
@@ -48,7 +52,7 @@ def stream_current_bars(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incremental.upsert_current(spark, batch, table_root)
-        store.write_batch_once(staging.invalid_rows(batch), quarantine_root, f"batch-{batch_id}")
+        store.write_batch_once(staging.invalid_rows(batch), quarantine_root, batch_key(batch, batch_id))
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)
@@ -70,13 +74,14 @@ def stream_landed_csv(
         done = store.read_batches(spark, f"{out_root}/parsed", parsed_schema())
         fresh = batch.join(done.select("file_id").distinct(), "file_id", "left_anti")
         parsed = ingest.parse_landed_lines(fresh)
-        key = f"batch-{batch_id}"
-        store.write_batch_once(parsed.select(*ingest.PARSED_COLUMNS), f"{out_root}/parsed", key)
+        key = batch_key(batch, batch_id)
+        # The parsed table marks a file as done, so it comes last: a stop in between repeats the file.
         store.write_batch_once(
             parsed.where(F.col("status") == "rejected").select("file_id", "line_no", F.col("text").alias("line")),
             f"{out_root}/quarantine",
             key,
         )
+        store.write_batch_once(parsed.select(*ingest.PARSED_COLUMNS), f"{out_root}/parsed", key)
 
     stream = _reader(spark, tables.LANDED_LINES, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)
@@ -122,7 +127,7 @@ def stream_fact_indicators(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = store.read_current(spark, f"{root}/state")
-        if state is not None and store.current_meta(spark, f"{root}/state") == str(batch_id):
+        if state is not None and store.current_meta(spark, f"{root}/state") == batch_key(batch, batch_id):
             return
         if state is None:
             new_state = incremental.stage_state(batch)
@@ -131,8 +136,8 @@ def stream_fact_indicators(
             new_state, changed = incremental.merge_state(state, batch)
             old = store.read_current(spark, f"{root}/indicators")
             ind = incremental.refresh_indicators(old, new_state.select(*staging.STAGED_COLUMNS), changed)
-        store.replace_table(ind, f"{root}/indicators", allow_empty=True, meta=str(batch_id))
-        store.replace_table(new_state, f"{root}/state", allow_empty=True, meta=str(batch_id))
+        store.replace_table(ind, f"{root}/indicators", allow_empty=True, meta=batch_key(batch, batch_id))
+        store.replace_table(new_state, f"{root}/state", allow_empty=True, meta=batch_key(batch, batch_id))
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)
@@ -158,7 +163,3 @@ def stream_snapshot(
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)
-
-
-def valid_only(df: DataFrame) -> DataFrame:
-    return df.where(valid_bar())

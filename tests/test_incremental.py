@@ -88,29 +88,32 @@ def test_merge_current_is_order_free_and_idempotent(spark):
         assert_same_rows(_rows(got.select(*incremental.CURRENT_COLUMNS)), expected)
 
 
-def test_by_run_day_equals_one_job_per_day(spark, sf_small):
+def test_history_of_all_run_days_equals_one_job_per_day(spark, sf_small):
+    from barwise.operators import forecast
     from barwise.sources import tables
 
-    raw = tables.price_loads(spark, sf_small)
-    runs = tables.load_runs(spark, sf_small)
-    days = sorted(r[0] for r in runs.select("run_date").distinct().orderBy(F.desc("run_date")).limit(3).collect())
-    by_day = indicators.fact_indicators(incremental.staged_by_run_day(raw, runs, days), by=("as_of",))
-    got = _rows(by_day)
-    expected = []
-    per_day = {}
-    for d in days:
-        known = raw.join(runs.where(F.col("run_date") <= F.lit(d)).select("load_id"), "load_id", "left_semi")
-        rows = _rows(indicators.fact_indicators(staging.stage(known)))
-        per_day[d] = {(r[0], r[1]): r for r in rows}
-        expected += [(d, *r) for r in rows]
-    assert_same_rows(got, expected, key_cols=3)
-
-    # Revisions: a row's version changes on a later day exactly when any value differs.
-    revised = {(r["symbol"], r["trade_date"], r["valid_from"].date()) for r in incremental.indicator_revisions(spark, sf_small).collect()}
-    brute = set()
-    for prev_day, day in zip(days, days[1:]):
-        for key, row in per_day[day].items():
-            old = per_day[prev_day].get(key)
-            if old is not None and repr(old) != repr(row):
-                brute.add((*key, day))
-    assert revised == brute
+    raw, runs = tables.price_loads(spark, sf_small), tables.load_runs(spark, sf_small)
+    days = sorted(r[0] for r in runs.select("run_date").where("run_date IS NOT NULL").distinct().collect())
+    assert len(days) > 3
+    revised, drifted = set(), []
+    rows, forecasts = {}, {}
+    for day in days:
+        known = raw.join(runs.where(F.col("run_date") <= F.lit(day)).select("load_id"), "load_id", "left_semi")
+        staged = staging.stage(known).cache()
+        for row in _rows(indicators.fact_indicators(staged)):
+            key = (row[0], row[1])
+            if key in rows and repr(rows[key]) != repr(row):
+                revised.add((*key, day))
+            rows[key] = row
+        series = forecast.as_series(forecast.training_input(staged))
+        for r in forecast.forecast_table(forecast.fit_drift(series)).collect():
+            if forecasts.get((r["series"], r["ts"])) != r["forecast"]:
+                drifted.append((r["series"], r["ts"], day, r["forecast"], forecasts.get((r["series"], r["ts"])), r["upper_bound"]))
+            forecasts[r["series"], r["ts"]] = r["forecast"]
+    found = incremental.indicator_revisions(spark, sf_small).collect()
+    assert {(r["symbol"], r["trade_date"], r["valid_from"].date()) for r in found} == revised
+    latest = [r for r in found if r["valid_to"] is None]
+    assert latest and all(repr(tuple(r[c] for c in indicators.INDICATOR_COLUMNS)) == repr(tuple(rows[r["symbol"], r["trade_date"]])) for r in latest)
+    drift = incremental.forecast_drift(spark, sf_small).collect()
+    got = [(r["series"], r["ts"], r["valid_from"].date(), r["forecast"], r["previous_forecast"], r["upper_bound"]) for r in drift]
+    assert_same_rows(got, drifted, key_cols=3)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise.plans import incremental
@@ -72,3 +73,32 @@ def test_backfill_resumes_after_the_last_finished_day(spark, sf_small):
     rest = incremental.backfill(spark, sf_small, root, start, end)
     assert {r["as_of"] for r in rest.collect()} == {start + dt.timedelta(days=1), end}
     assert incremental.completed_days(spark, root) == {(start + dt.timedelta(days=k)).isoformat() for k in range(3)}
+
+
+def test_training_job_stores_metrics_and_skipped_series(spark, sf_small):
+    from barwise.operators import forecast
+    from barwise.plans import batch
+
+    root = store.new_folder(spark, "training")
+    staged = batch.staged_bars(spark, sf_small)
+    short = staged.where("symbol = 'ZVXQ'").orderBy("trade_date").limit(2).selectExpr("'NEW' AS symbol", *[c for c in staged.columns if c != "symbol"])
+    batch.train_forecast_job(spark, staged.unionByName(short), root)
+    assert [tuple(r) for r in store.read_current(spark, f"{root}/skipped").where("series = 'NEW'").collect()] == [("NEW", 2, "too_short")]
+    series = forecast.as_series(forecast.training_input(staged))
+    expected = _sorted(forecast.forecast_metrics(series, batch.HORIZON, batch.LEVEL))
+    assert _sorted(store.read_current(spark, f"{root}/metrics").where("series <> 'NEW'")) == expected and expected
+
+
+def test_failed_checks_stop_the_run(spark, sf_small):
+    from barwise.operators import quality
+    from barwise.plans import batch
+
+    summary = batch.check_suite(spark, sf_small).collect()
+    failed = {(r["relation"], r["test"], r["columns"]) for r in summary if not r["passed"]}
+    if failed:
+        with pytest.raises(quality.FailedChecks) as caught:
+            batch.require_checks(spark, sf_small)
+        assert all(test in str(caught.value) for _, test, _ in failed)
+    else:
+        assert batch.require_checks(spark, sf_small).count() == len(summary)
+    quality.raise_on_failure([r for r in summary if r["passed"]])

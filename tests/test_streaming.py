@@ -62,7 +62,7 @@ def test_stream_fact_indicators_survives_a_stop_between_its_writes(spark, tmp_pa
     # Restarted, the stream runs batch 3 again over the same file.
     _land(spark, [r for r in rows if r[0] == 4], landing, start)
     feeds.stream_fact_indicators(spark, landing, root, checkpoint, max_files=1)
-    assert store.current_meta(spark, f"{root}/state") == "3"
+    assert store.current_meta(spark, f"{root}/state").endswith("-3")
     expected = indicators.fact_indicators(staging.stage(spark.createDataFrame(rows, RAW)))
     got = store.read_current(spark, f"{root}/indicators")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], key_cols=2)
