@@ -15,8 +15,8 @@ import regex
 
 #: Pieces of text kept with their ids between batches; at this many, the store starts anew.
 CACHED_PIECES = 1_200_000
-#: Characters of text whose words are encoded together.
-CHUNK_CHARS = 1_000_000
+#: Characters of text whose new words are encoded together.
+CHUNK_CHARS = 4_000_000
 
 
 def byte_characters() -> list[str]:

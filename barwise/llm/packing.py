@@ -177,7 +177,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, path: str |
     """
     # The row numbers are written with the pieces, so they stay the same when a task runs again.
     pieces = written(cut_documents(docs, capacity, path).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    shares = 1 + pieces.count() // 100_000
+    shares = 1 + pieces.count() // 10_000
     # Many pieces may have one length, so each length is numbered in several shares.
     shared = pieces.withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shares)).cast("int"))
     sizes = written(shared.groupBy("length", "share").count(), "sizes")

@@ -15,8 +15,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
-from barwise.llm.bpe import CHUNK_CHARS, WordBpe
+from barwise.llm.bpe import WordBpe
 
+#: Characters of text that are counted together.
+CHUNK_CHARS = 1_000_000
 #: Characters per chunk whose state map is worked out on its own.
 CHUNK = 64
 #: States kept at a time; beyond, the transducer is compiled anew from the words that come.
