@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.linear import Leader, chunks, mean_rows, probabilities, signs
-from barwise.llm.shared import map_texts
+from barwise.llm.shared import map_texts, release_vocabularies
 
 #: Hash buckets of the character n-grams of one to three letters.
 BUCKETS = 1 << 16
@@ -82,7 +82,7 @@ def train(examples: list[tuple[str | None, str]], rarity: np.ndarray, rounds: in
     for grams, first, _ in letter_features([text for text, _ in examples]):
         for own in np.split(grams, first[1:]):
             at, count = np.unique(own, return_counts=True)
-            ready.append((np.r_[at, BUCKETS], np.r_[rarity[at] * count / len(own), 1.0]))
+            ready.append((np.r_[at, BUCKETS].astype(np.int32), np.r_[rarity[at] * count / len(own), 1.0].astype(np.float32)))
     truth = [np.arange(len(languages)) == languages.index(language) for _, language in examples]
     parts = [[x for i, x in enumerate(zip(ready, truth)) if (i % 5 == 4) == held] for held in (False, True)]
     for _ in range(rounds):
@@ -110,6 +110,7 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     rarity = np.log((1 + number) / (1 + holding)) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         rows = [row for batch in batches for row in zip(batch["text"].to_pylist(), batch["lang"].to_pylist())]
         if rows:
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(rows, rarity))]})
@@ -122,14 +123,15 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     return pickle.loads(found[0].model) if found else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add `lang_pred` and its probability `score` in place of the last column, `text`.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: bool = False) -> DataFrame:
+    """Add `lang_pred` and its probability `score` in place of the last column, `text`, or beside it with `keep`.
 
     A text that is null or has no letter is `und` with score 0, as is every text without a model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        release_vocabularies()
         if shared.value is None:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         languages, weights, temperature = shared.value
@@ -143,4 +145,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         best = [languages[i] if has else UNKNOWN for i, has in zip(chance.argmax(axis=1), some)]
         return best, np.where(some, chance.max(axis=1), 0.0)
 
-    return map_texts(docs, predict, {"lang_pred": pa.string(), "score": pa.float64()})
+    return map_texts(docs, predict, {"lang_pred": pa.string(), "score": pa.float64()}, keep=keep)

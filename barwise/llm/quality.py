@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.linear import Leader, chunks, mean_rows, probabilities, signs
-from barwise.llm.shared import map_texts
+from barwise.llm.shared import map_texts, release_vocabularies
 
 #: Hash buckets of the model.
 BUCKETS = 1 << 18
@@ -64,7 +64,7 @@ def train(examples: list[tuple[str | None, int]], rounds: int = 3) -> np.ndarray
     for feature, first in word_features([text for text, _ in examples]):
         for own in np.split(feature, first[1:]):
             at, count = np.unique(own, return_counts=True)
-            ready.append((np.r_[at, len(model.pull) - 1], np.r_[SCALE * count / max(1, len(own)), 1.0]))
+            ready.append((np.r_[at, len(model.pull) - 1].astype(np.int32), np.r_[SCALE * count / max(1, len(own)), 1.0].astype(np.float32)))
     for _ in range(rounds):
         for (at, value), (_, label) in zip(ready, examples):
             model.learn(at, value, np.array([float(label)]))
@@ -81,6 +81,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         rows = [row for batch in batches for row in zip(batch["text"].to_pylist(), batch["quality"].to_pylist())]
         yield pa.RecordBatch.from_pydict({"weights": [train(rows).tobytes()]})
 
@@ -89,16 +90,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.
     return np.frombuffer(found[0].weights, np.float32) if found else train([])
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add `score`, from 0 to 1, in place of the last column, `text`; the other columns pass as they are.
+def score_quality(docs: DataFrame, weights: np.ndarray, keep: bool = False) -> DataFrame:
+    """Add `score`, from 0 to 1, in place of the last column, `text`, or beside it with `keep`.
 
     An empty or null text has no words and scores by the bias alone.
     """
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def scores(texts: list[str | None]) -> list[np.ndarray]:
+        release_vocabularies()
         table = model.value[:, None]
         found = [SCALE * mean_rows(table, feature, first) + table[-1] for feature, first in word_features(texts)]
         return [probabilities(np.concatenate(found))[:, 0]]
 
-    return map_texts(docs, scores, {"score": pa.float64()})
+    return map_texts(docs, scores, {"score": pa.float64()}, keep=keep)

@@ -33,13 +33,13 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def map_texts(df: DataFrame, run: Callable[[list], Sequence], kinds: dict[str, pa.DataType], repeat: bool = False) -> DataFrame:
-    """Replace the last column by new ones that `run` works out from a batch of its values.
+def map_texts(df: DataFrame, run: Callable[[list], Sequence], kinds: dict[str, pa.DataType], repeat: bool = False, keep: bool = False) -> DataFrame:
+    """Replace the last column by new ones that `run` works out from a batch of its values; with `keep`, it stays too.
 
     The other columns pass as they are, nulls and large ids included. With `repeat`, `run` gives any
     number of rows per value, and first the number of the value that each belongs to.
     """
-    kept, last = df.columns[:-1], df.columns[-1]
+    kept, last = df.columns if keep else df.columns[:-1], df.columns[-1]
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,3 +64,9 @@ def encoder(text: str) -> WordBpe:
 def counter(text: str) -> TokenCounter:
     """The token counter of a vocabulary, built once per Python worker."""
     return TokenCounter(text)
+
+
+def release_vocabularies() -> None:
+    """Free what a Python worker keeps from earlier token jobs, before a job that needs the memory for other things."""
+    encoder.cache_clear()
+    counter.cache_clear()

@@ -20,16 +20,20 @@ from barwise.llm.simhash import near_duplicates
 KEPT_LANGUAGE = 0.5
 
 
+def text_last(docs: DataFrame) -> DataFrame:
+    return docs.select(*(c for c in docs.columns if c != "text"), "text")
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of poor quality, as the labelled ones show it."""
     weights = fit_quality(docs, table(spark, sf_dir, "labels"))
-    scored = score_quality(docs.select("*", F.col("text").alias("scored")), weights)
+    scored = score_quality(text_last(docs), weights, keep=True)
     return scored.where(F.col("score") >= KEPT_QUALITY).select(docs.columns)
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, or in none of the languages that the tags name."""
-    named = identify_languages(docs.select("*", F.col("text").alias("read")), fit_languages(docs))
+    named = identify_languages(text_last(docs), fit_languages(docs), keep=True)
     return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= KEPT_LANGUAGE)).select(docs.columns)
 
 
