@@ -16,7 +16,7 @@ import regex
 #: Pieces of text kept with their ids between batches; at this many, the store starts anew.
 CACHED_PIECES = 1_200_000
 #: Characters of text whose new words are encoded together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def byte_characters() -> list[str]:
@@ -52,8 +52,8 @@ class WordBpe:
 
     def _forget(self) -> None:
         self._pieces = _Numbered()
-        self._first = np.zeros(0, np.int64)
-        self._count = np.zeros(0, np.int64)
+        self._first = np.zeros(0, np.int32)
+        self._count = np.zeros(0, np.int32)
         self._ids = np.zeros(0, np.int32)
 
     def normal(self, text: str) -> str:
@@ -122,8 +122,8 @@ class WordBpe:
         end = np.cumsum([len(some) for some in found], dtype=np.int64)
         total = np.r_[0, np.cumsum(count)]
         start = total[np.r_[0, end[:-1]]]
-        self._first = np.r_[self._first, start + len(self._ids)]
-        self._count = np.r_[self._count, total[end] - start]
+        self._first = np.r_[self._first, (start + len(self._ids)).astype(np.int32)]
+        self._count = np.r_[self._count, (total[end] - start).astype(np.int32)]
         self._ids = np.r_[self._ids, ids.astype(np.int32)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -132,7 +132,7 @@ class WordBpe:
         chars = 0
         for text in texts:
             words = self.pieces(text) if text else []
-            numbers.append(np.fromiter(map(self._pieces.__getitem__, words), np.int64, len(words)))
+            numbers.append(np.fromiter(map(self._pieces.__getitem__, words), np.int32, len(words)))
             chars += len(text or "")
             if chars >= CHUNK_CHARS:
                 yield from self._ids_of(numbers)
@@ -148,7 +148,8 @@ class WordBpe:
         word = np.concatenate(numbers)
         count = self._count[word]
         end = np.cumsum(count)
-        ids = self._ids[np.arange(end[-1] if len(end) else 0) + np.repeat(self._first[word] - end + count, count)]
+        shift = (self._first[word] - end + count).astype(np.int32)
+        ids = self._ids[np.arange(end[-1] if len(end) else 0, dtype=np.int32) + np.repeat(shift, count)]
         if len(self._pieces) > CACHED_PIECES:
             self._forget()
         stop = np.r_[0, end][np.cumsum([len(n) for n in numbers])]
