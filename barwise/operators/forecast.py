@@ -263,3 +263,32 @@ WITH f AS ({DRIFT_FIT_SQL}), steps AS (
 SELECT series, last_ts + h * INTERVAL 1 DAY AS ts, fc AS forecast, fc - half AS lower_bound, fc + half AS upper_bound
 FROM steps
 """
+
+
+def interval_calibration(series_df: DataFrame, horizon: int = 7, level: float = 0.95) -> DataFrame:
+    """Share of later closes inside the forecast band, over every past origin: series, origins, scored, coverage.
+
+    Each row from the third to the last but one is an origin, fitted on the rows up to it. Its forecasts
+    are held against the closes of the next `horizon` rows. Running statistics give the parameters of all
+    origins in one window, so no row is copied. Series with fewer than 4 rows are left out.
+    """
+    rows = Window.partitionBy("series").orderBy("ts")
+    steps = series_df.withColumn("diff", F.col("value") - F.lag("value").over(rows))
+    fitted = steps.select(
+        "series",
+        "value",
+        F.row_number().over(rows).alias("n"),
+        F.first("value").over(rows).alias("first"),
+        F.stddev_samp("diff").over(rows).alias("sigma"),
+        *(F.lead("value", h).over(rows).alias(f"later_{h}") for h in range(1, horizon + 1)),
+    ).where((F.col("n") >= MIN_ROWS) & F.col("later_1").isNotNull())
+    m = F.col("n") - 1
+
+    def inside(h: int) -> Column:
+        later, half = F.col(f"later_{h}"), z_value(level) * F.col("sigma") * F.sqrt(h * (1 + h / m))
+        middle = F.col("value") + h * (F.col("value") - F.col("first")) / m
+        return F.abs(later - middle) <= half + 1e-9 * (1 + F.abs(later))
+
+    found = F.array_compact(F.array(*(inside(h) for h in range(1, horizon + 1))))
+    hits = fitted.select("series", F.size(found).alias("scored"), F.size(F.filter(found, lambda x: x)).alias("hit"))
+    return hits.groupBy("series").agg(F.count("*").alias("origins"), F.sum("scored").alias("scored"), (F.sum("hit") / F.sum("scored")).alias("coverage"))

@@ -199,3 +199,35 @@ FROM (SELECT * FROM indicators
       QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1) l
 LEFT JOIN ({AVG_VOLUME_30_SQL}) v USING (symbol)
 """
+
+
+def resample_bars(staged: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars of every symbol, for long-range charts.
+
+    A period is there if it has a daily bar; its first and last bars give the open and the close.
+    """
+    periods = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.trunc("trade_date", p).alias("period_start")) for p in ("week", "month"))))
+    return (
+        staged.select("*", periods.alias("in"))
+        .groupBy("symbol", "in.period", "in.period_start")
+        .agg(
+            F.min_by("open_price", "trade_date").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "trade_date").alias("close_price"),
+            F.sum("volume").cast("decimal(38,0)").alias("volume"),
+            F.count("*").alias("bars"),
+        )
+    )
+
+
+def exchange_calendar_gaps(staged: DataFrame, tickers: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Weekdays without a bar between a symbol's first and last, as `holiday`, `missing` or, without an exchange, `unknown`."""
+    span = staged.groupBy("symbol").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    inner = span.where(F.date_diff("last", "first") > 1)
+    days = inner.select("symbol", F.explode(F.sequence(F.date_add("first", 1), F.date_add("last", -1))).alias("trade_date"))
+    gaps = days.where(F.weekday("trade_date") < 5).join(staged, ["symbol", "trade_date"], "left_anti")
+    venues = tickers.groupBy("symbol").agg(F.max("exchange").alias("exchange"))
+    closed = holidays.select("exchange", F.col("date").alias("trade_date"), F.lit("holiday").alias("closed")).distinct()
+    kind = F.when(F.col("exchange").isNull(), "unknown").otherwise(F.coalesce("closed", F.lit("missing")))
+    return gaps.join(venues, "symbol", "left").join(closed, ["exchange", "trade_date"], "left").select("symbol", "trade_date", "exchange", kind.alias("kind"))

@@ -250,6 +250,19 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return fc.backtest(training_series(spark, base), 4, HORIZON, LEVEL)
 
 
+def forecast_interval_calibration(spark: SparkSession, base: str) -> DataFrame:
+    return fc.interval_calibration(training_series(spark, base), HORIZON, LEVEL)
+
+
+def resample_bars(spark: SparkSession, base: str) -> DataFrame:
+    return reports.resample_bars(staged_bars(spark, base))
+
+
+def exchange_calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
+    holidays = spark.read.schema("exchange string, date date, name string").parquet(f"{base}/exchange_holidays.parquet")
+    return reports.exchange_calendar_gaps(staged_bars(spark, base), tables.tickers(spark, base), holidays)
+
+
 def save_model(spark: SparkSession, model: DataFrame, models_root: str, name: str) -> str:
     """Write or replace the named model; returns the published version."""
     return store.replace_table(model, f"{models_root}/{name}", allow_empty=True)
