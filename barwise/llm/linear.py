@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Characters of text whose features are worked out together.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 
 @dataclass
@@ -85,5 +85,7 @@ def mean_rows(table: np.ndarray, feature: np.ndarray, first: np.ndarray) -> np.n
     size = np.diff(np.r_[first, len(feature)])
     total = np.zeros((len(first), table.shape[1]))
     if (some := size > 0).any():
-        total[some] = np.add.reduceat(table[feature], first[some], axis=0, dtype=np.float64)
+        # One column at a time, so that a long text needs one number per feature and not a row.
+        for i, column in enumerate(table.T.copy()):
+            total[some, i] = np.add.reduceat(column[feature], first[some], dtype=np.float64)
     return total / np.maximum(size, 1)[:, None]

@@ -18,6 +18,8 @@ from barwise.sources.store import new_folder
 
 #: The vocabulary that the token operators use unless told otherwise.
 VOCABULARY = "word_bpe_49k.json"
+#: Bytes of a batch that are turned into Python texts together.
+PART_BYTES = 8_000_000
 
 
 def written(df: DataFrame, name: str = "llm") -> DataFrame:
@@ -33,6 +35,14 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut large batches into parts of about `PART_BYTES`, but never within a row; empty batches go."""
+    for batch in batches:
+        rows = 1 + batch.num_rows * PART_BYTES // max(1, batch.nbytes)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(df: DataFrame, run: Callable[[list], Sequence], kinds: dict[str, pa.DataType], repeat: bool = False, keep: bool = False) -> DataFrame:
     """Replace the last column by new ones that `run` works out from a batch of its values; with `keep`, it stays too.
 
@@ -42,9 +52,9 @@ def map_texts(df: DataFrame, run: Callable[[list], Sequence], kinds: dict[str, p
     kept, last = df.columns if keep else df.columns[:-1], df.columns[-1]
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        # What earlier tasks read stays with the worker until it is given back.
+        pa.default_memory_pool().release_unused()
+        for batch in parts(batches):
             values = run(batch[last].to_pylist())
             if repeat:
                 batch, values = batch.take(pa.array(values[0], pa.int64())), values[1:]
