@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.llm.linear import Leader, chunks, mean_rows, probabilities, signs
-from barwise.llm.shared import map_texts, release_vocabularies
+from barwise.llm.shared import map_texts, parts, release_vocabularies
 
 #: Hash buckets of the character n-grams of one to three letters.
 BUCKETS = 1 << 16
@@ -47,8 +47,10 @@ def letter_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.nd
         grams[:, 0] = sign * MIX[0]
         grams[:, 1] = (grams[:, 0] ^ np.r_[np.uint32(0), sign[:-1]]) * MIX[1]
         grams[:, 2] = (grams[:, 1] ^ np.r_[np.uint32(0), np.uint32(0), sign[:-2]][: len(sign)]) * MIX[2]
-        # The blank that opens a text has no letters before it.
+        # The blank that opens a text has no letters before it, and the next letter only the blank.
         opening = place[begin]
+        second = opening[opening + 1 < len(sign)] + 1
+        grams[second, 2] = grams[second, 1]
         grams[opening, 1:] = grams[opening, :1]
         yield (grams >> np.uint32(16)).ravel(), 3 * opening, np.diff(np.r_[letters[begin], letters[-1]])
 
@@ -58,7 +60,7 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, here = np.zeros(BUCKETS + 1, np.int64), np.zeros(BUCKETS, bool)
-        for batch in batches:
+        for batch in parts(batches):
             for grams, first, _ in letter_features(batch["text"].to_pylist()):
                 for own in np.split(grams, first[1:]):
                     here[own] = True

@@ -9,7 +9,7 @@ import xxhash
 
 import corpus_pipeline
 from barwise.llm.components import components, forest
-from barwise.llm.language import UNKNOWN, fit_languages, identify_languages
+from barwise.llm.language import UNKNOWN, fit_languages, identify_languages, letter_features
 from barwise.llm.linear import Leader, probabilities
 from barwise.llm.quality import fit_quality, score_quality, train
 from barwise.llm.simhash import DISTANCE, anchors, fingerprint, link_fingerprints, near_duplicates
@@ -64,6 +64,14 @@ def test_languages_are_learned_from_tags(corpus):
     assert {r.lang_pred for r in identify_languages(docs.select("text"), None).collect()} == {UNKNOWN}
 
 
+def test_letter_features_do_not_depend_on_the_texts_before():
+    texts = ["alpha beta", None, "x", "", "12", "été", "x"]
+    (grams, first, letters), = letter_features(texts)
+    for text, own, number in zip(texts, np.split(grams, first[1:]), letters, strict=True):
+        (alone, _, count), = letter_features([text])
+        assert own.tolist() == alone.tolist() and number == count
+
+
 def test_leader_drops_features_that_tell_nothing():
     make = np.random.default_rng(1)
     model = Leader(3, 1, l1=2.0)
