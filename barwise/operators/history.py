@@ -119,6 +119,11 @@ def as_of(history: DataFrame, t: str | Column) -> DataFrame:
     return history.where(live)
 
 
+def before(history: DataFrame, t: Column) -> DataFrame:
+    """The history as it stood before any batch of instant t or later: versions since then go, those they closed open again."""
+    return history.where(F.col("valid_from") < t).withColumn("valid_to", F.when(F.col("valid_to") < t, F.col("valid_to")))
+
+
 def snapshot_as_of(history: DataFrame, t: str | Column) -> DataFrame:
     """The staged bars as the history knew them at instant t."""
     return as_of(history, t).select(*STAGED_COLUMNS)

@@ -8,6 +8,7 @@ history batch at or below the stored high-water mark is not applied twice.
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -185,6 +186,36 @@ def apply_to_history(spark: SparkSession, batches: DataFrame, root: str) -> Data
     return spark.read.parquet(store.replace_table(updated, root, allow_empty=True, meta=stamp))
 
 
+def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: str) -> DataFrame:
+    """Apply loads that may arrive in several parts to the published history.
+
+    `part` names the delivery; the one applied last is skipped when it comes again. The rows of the newest
+    instant are kept beside the history. If more of them arrive, that instant is undone and applied anew with
+    all its rows, so the parts of a load give the same history as the whole load. Rows older than that
+    instant can't be applied any more and raise a `HistoryError`.
+    """
+    current, meta = store.read_current(spark, root), store.current_meta(spark, root)
+    latest = None
+    if meta:
+        done, kept = meta.split(" ")
+        if done == part:
+            return current
+        latest = spark.read.parquet(f"{root}/{kept}")
+    us = F.unix_micros("run_ts")
+    folder = f"loads-{uuid.uuid4().hex[:12]}"
+    if latest is not None and (top := latest.agg(F.max(us)).first()[0]) is not None:
+        late = batches.where(us < top).agg(F.min("run_ts")).first()[0]
+        if late is not None:
+            raise history.HistoryError(f"a load of {late} arrived after later loads were applied")
+        batches = latest.where(us == top).unionByName(batches)
+        current = history.before(current, F.timestamp_micros(F.lit(top)))
+    # One row per key and load, whichever part brought it.
+    staging.keep_one_per_key(batches, key=("load_id", "run_ts", *staging.KEY)).write.parquet(f"{root}/{folder}")
+    merged = spark.read.schema(batches.schema).parquet(f"{root}/{folder}")
+    updated = history.apply_batches(current, merged, validate=False)
+    return spark.read.parquet(store.replace_table(updated, root, allow_empty=True, meta=f"{part} {folder}"))
+
+
 def transform_test_snapshot_job(
     spark: SparkSession, raw: DataFrame, tickers: DataFrame, runs: DataFrame, out_root: str, run_ts: datetime, run_id: int
 ) -> tuple[DataFrame, bool]:

@@ -151,15 +151,16 @@ def stream_snapshot(
 ) -> None:
     """Apply each arriving load to the bar history as it lands.
 
-    Files must arrive in load start order (a landing folder fed in that
-    order). Each micro-batch may hold several loads; they are applied in
-    (started_at, load_id) order, and the history is replaced all or nothing
-    per batch with its high-water mark, so a replayed batch is skipped.
+    Loads must arrive in start order; one that comes after a later load stops
+    the stream with an error. Each micro-batch may hold several loads, or only
+    a part of one. They are applied in (started_at, load_id) order, and the
+    history is replaced all or nothing per batch together with the batch's
+    name, so a replayed batch is skipped.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batches = history.load_batches(batch, runs)
-        incremental.apply_to_history(spark, batches, root)
+        incremental.apply_load_parts(spark, batches, root, batch_key(batch, batch_id))
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)

@@ -2,8 +2,14 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
-from barwise.operators import history
+import pytest
+
+from barwise.operators import history, staging
+from barwise.plans import incremental
+from barwise.sources import store
+from tests.frames import assert_same_rows
 
 KEY = ("symbol", "trade_date")
 SCHEMA = "symbol string, trade_date date, close_price double, volume double, run_ts timestamp, load_id bigint"
@@ -79,3 +85,25 @@ def test_as_of_reads_the_version_live_at_an_instant(spark):
     )
     got = history.as_of(hist, "2024-01-01 02:30:00").select("symbol", "trade_date", "close_price").collect()
     assert sorted(tuple(r) for r in got) == expected
+
+
+def test_parts_of_a_load_give_the_history_of_the_whole_load(spark):
+    schema = "symbol string, trade_date date, open_price decimal(18,6), high_price decimal(18,6), low_price decimal(18,6), close_price decimal(18,6), volume decimal(38,0), run_ts timestamp, load_id bigint"
+
+    def row(load, hour, symbol, close, volume=1):
+        return (symbol, dt.date(2024, 1, 2), None, None, None, Decimal(close), Decimal(volume), dt.datetime(2024, 1, 3, hour), load)
+
+    first = [row(1, 1, "A", 5), row(1, 1, "B", 7)]
+    # Both parts hold A; the larger volume wins and leaves its close as it was. Load 3 starts with load 2.
+    parts = [[row(2, 2, "A", 6), row(2, 2, "C", 1)], [row(2, 2, "A", 5, 9), row(2, 2, "B", 8), row(3, 2, "C", 2)], [row(4, 3, "A", 4)]]
+    root = store.new_folder(spark, "parts")
+    for i, rows in enumerate([first, *parts]):
+        for _ in range(2):  # the second time stands for a replay after a stop
+            got = incremental.apply_load_parts(spark, spark.createDataFrame(rows, schema), root, f"p-{i}")
+    whole = staging.keep_one_per_key(spark.createDataFrame([*first, *sum(parts, [])], schema), key=("load_id", "run_ts", *staging.KEY))
+    expected = history.apply_batches(None, whole)
+    assert_same_rows([tuple(r) for r in got.select(expected.columns).collect()], [tuple(r) for r in expected.collect()])
+    assert {(r.symbol, int(r.close_price)) for r in got.where("valid_to IS NULL").collect()} == {("A", 4), ("B", 8), ("C", 2)}
+    with pytest.raises(history.HistoryError):
+        incremental.apply_load_parts(spark, spark.createDataFrame([row(5, 2, "D", 1)], schema), root, "late")
+    assert store.read_current(spark, root).where("symbol = 'D'").isEmpty()
