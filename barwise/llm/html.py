@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from barwise.llm.shared import map_texts, written
 
-#: A subtree is a template if it stands beside so many different articles of a host, and on this share of its pages.
-LEAST_PAGES, LEAST_SHARE = 5, 0.1
+#: A subtree is a template if it stands beside so many different articles of a host.
+LEAST_PAGES = 5
+#: Cells, list items and headings without a link also repeat by chance. They must be on this share of the host's pages too.
+LEAST_SHARE = 0.1
 
 #: Comments, elements whose content is not markup, tags with quoted attributes, and declarations.
 TOKEN = re.compile(
@@ -27,6 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements of running text, which are never part of a template inside an article.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th tr tbody caption figcaption".split())
+VALUES = PROSE - {"p", "blockquote", "pre"}
 #: Elements that hold no article text.
 ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 #: Words in a class, id or role that name menus, notices, adverts, reader comments and the like.
@@ -47,8 +51,8 @@ class Page(NamedTuple):
     pieces: list[str | None]
     dropped: list[tuple[int, int]]
     articles: list[tuple[int, int]]
-    #: Hash of the subtree's source, and its range.
-    subtrees: list[tuple[int, int, int]]
+    #: Hash of the subtree's source, its range, and whether it is a mere value.
+    subtrees: list[tuple[int, int, int, bool]]
 
 
 def parse(source: str) -> Page:
@@ -68,7 +72,8 @@ def parse(source: str) -> Page:
                 page.articles.append(reach)
                 articles -= 1
             elif tag not in INLINE and not (articles and tag in PROSE) and tag not in ("html", "body"):
-                page.subtrees.append((xxhash.xxh64_intdigest(source[start:end]) >> 1, *reach))
+                own = source[start:end]
+                page.subtrees.append((xxhash.xxh64_intdigest(own) >> 1, *reach, tag in VALUES and "<a " not in own.lower()))
             if tag not in INLINE:
                 page.pieces.append(None)
 
@@ -108,13 +113,24 @@ def article_ranges(page: Page) -> list[tuple[int, int]]:
     return page.articles or [(0, len(page.pieces))]
 
 
-def main_text(page: Page, templates: frozenset[int] | set[int]) -> str:
-    """The text of the page's articles, or of all of it if none is marked, without aside elements and templates."""
+def kept_pieces(page: Page, templates: frozenset[int] | set[int] = frozenset()) -> bytearray:
+    """1 for each piece of the page's articles, or of all of it if none is marked, outside aside elements and templates."""
     kept = bytearray(len(page.pieces))
     for a, b in article_ranges(page):
         kept[a:b] = b"\1" * (b - a)
-    for a, b in [*page.dropped, *((a, b) for key, a, b in page.subtrees if key in templates)]:
+    for a, b in [*page.dropped, *((a, b) for key, a, b, _ in page.subtrees if key in templates)]:
         kept[a:b] = bytes(b - a)
+    return kept
+
+
+def text_sizes(page: Page) -> list[int]:
+    """The number of characters that each piece gives to the text before templates go."""
+    return [len(piece.strip()) if keep and piece else 0 for piece, keep in zip(page.pieces, kept_pieces(page))]
+
+
+def main_text(page: Page, templates: frozenset[int] | set[int]) -> str:
+    """The text of the page's articles, or of all of it if none is marked, without aside elements and templates."""
+    kept = kept_pieces(page, templates)
     blocks, block = [], []
     for piece, keep in zip([*page.pieces, None], [*kept, 1]):
         if piece is None:
@@ -132,22 +148,29 @@ def _subtree_rows(sources: list[str | None]) -> tuple[list, ...]:
         page = parse(source or "")
         text = "".join(piece or "" for a, b in article_ranges(page) for piece in page.pieces[a:b])
         article = xxhash.xxh64_intdigest(text) >> 1
-        rows += [(i, key, article) for key in {key for key, _, _ in page.subtrees}]
-    return tuple(zip(*rows)) or ([], [], [])
+        before = [0, *accumulate(text_sizes(page))]
+        shown = {key for key, a, b, _ in page.subtrees if before[b] > before[a]}
+        rows += [(i, key, article, value, key in shown) for key, value in {key: value for key, _, _, value in page.subtrees}.items()]
+    return tuple(zip(*rows)) or ([], [], [], [], [])
 
 
-def site_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE) -> DataFrame:
-    """Hashes of the subtrees that recur across many pages of a host: host, templates.
+def page_templates(pages: DataFrame, least: int = LEAST_PAGES, share: float = LEAST_SHARE) -> DataFrame:
+    """Hashes of the subtrees of each page that recur beside other articles of its host: host, page, templates.
 
-    `pages` has host and html. A subtree counts once for each different article that it comes with, so copies
-    of one page don't make a template. As each template is on a `share` of its host's pages, a host's list is
-    bounded by the size of its pages, not by their number.
+    `pages` has host, page (a hash of the source) and html. A subtree counts once for each different article
+    that it comes with, so copies of one page don't make a template. The size of the host doesn't matter, but
+    for mere values (see `LEAST_SHARE`). Each list holds only what the page has and would show, so it is
+    bounded by the page. Pages without templates are left out.
     """
-    hashed = map_texts(pages.where("host IS NOT NULL").select("host", "html"), _subtree_rows, {"subtree": pa.int64(), "article": pa.int64()}, repeat=True)
-    counts = hashed.groupBy("host", "subtree", "article").count().groupBy("host", "subtree").agg(F.count("*").alias("articles"), F.sum("count").alias("found"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    common = counts.where(F.col("articles") >= least).join(sizes, "host").where(F.col("found") >= share * F.col("pages"))
-    return common.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    kinds = {"subtree": pa.int64(), "article": pa.int64(), "value": pa.bool_(), "shown": pa.bool_()}
+    hosted = pages.where("host IS NOT NULL")
+    subtrees = written(map_texts(hosted.select("host", "page", "html"), _subtree_rows, kinds, repeat=True), "subtrees")
+    each = subtrees.groupBy("host", "subtree", "value", "article").count()
+    counts = each.groupBy("host", "subtree", "value").agg(F.count("*").alias("articles"), F.sum("count").alias("found"))
+    sizes = hosted.groupBy("host").agg(F.count("*").alias("pages"))
+    common = counts.where(F.col("articles") >= least).join(sizes, "host").where(~F.col("value") | (F.col("found") >= share * F.col("pages")))
+    templates = written(common.select("host", "subtree"), "templates")
+    return subtrees.where("shown").join(templates, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -158,10 +181,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     blocks are joined by one. Nothing else is left out. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    hosted = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    # Written first, so Spark knows the list's size and moves the pages only if it is large.
-    templates = written(site_templates(hosted.select("host", "html")), "templates")
-    both = F.struct("html", "templates").alias("page")
-    known = hosted.join(templates, "host", "left").select("page_id", "url", both)
+    hosted = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"), F.xxhash64("html").alias("page"))
+    # Written first, so Spark knows the lists' size and moves the pages only if it is large.
+    templates = written(page_templates(hosted), "page-templates")
+    both = F.struct("html", "templates").alias("both")
+    known = hosted.join(templates, ["host", "page"], "left").select("page_id", "url", both)
     texts = map_texts(known, lambda rows: [[main_text(parse(r["html"] or ""), set(r["templates"] or ())) for r in rows]], {"text": pa.string()})
     return texts.withColumn("n_chars", F.length("text").cast("long"))

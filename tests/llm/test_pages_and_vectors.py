@@ -66,6 +66,14 @@ def test_page_text_is_the_article(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_templates_of_a_small_section_go_from_a_large_host(spark):
+    # Pages made up for the test: the menu and the notice are on 6 of 100 pages, and so is a cell of the pages' own tables.
+    menu = "<ul><li><a href='/a'>Garden</a><li>Tools</ul><p>Closed on Sundays</p>"
+    rows = [(i, f"https://large.example/{i}", f"<body>{menu if i < 6 else ''}<table><tr><td>Own {i}<td>{'red' if i < 6 else i}</table>", "x") for i in range(100)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame([*rows, rows[0]], PAGES)).collect()}
+    assert found == {i: f"Own {i} {'red' if i < 6 else i}" for i in range(100)}
+
+
 def test_odd_markup_is_read_to_the_end():
     read = lambda source: main_text(parse(source), set())
     assert read("<p>a</div></p>b<table><tr><td>c<td>d</table>") == "a b c d"
