@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from itertools import accumulate
 from typing import NamedTuple
@@ -39,9 +40,14 @@ LABELS = re.compile(
     r"|popup|promo\w*|related|share|sharing|sidebar|signup|site-?header|page-?header|social|sponsor\w*|subscribe|footer|contentinfo|complementary)(?:$|[\s_-])",
     re.I,
 )
+#: Classes that tell how a page is laid out, not what the element is.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|content[_-]sidebar\S*)", re.I)
+MAIN_ROLE = re.compile(r"\brole\s*=\s*[\"']?main\b", re.I)
+#: A form around one of these is the frame of a whole page.
+PAGE_PARTS = frozenset("article main nav footer".split())
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Tags that an opening tag closes if they are still open, and the elements past which it doesn't look.
-CLOSES = {"li": "li", "dd": "dt dd", "dt": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
+CLOSES = {"li": "li", "dd": "dt dd", "dt": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option", "body": "head"}
 BOUNDS = frozenset("ul ol dl table select article section div main body aside nav".split())
 
 
@@ -55,21 +61,41 @@ class Page(NamedTuple):
     subtrees: list[tuple[int, int, int, bool]]
 
 
+def is_aside(tag: str, marks: str, in_article: bool) -> bool:
+    """Whether an element's tag, or its classes, id and role, say that it holds no article text."""
+    if tag in ASIDE or tag == "header" and not in_article:
+        return True
+    if not marks or tag in ("html", "body", "main"):
+        return False
+    if tag == "article":  # `comment-body` names a comment, but `tag-cookies` an article's topic
+        marks = " ".join(re.split("[_-]", word)[0] for word in marks.split())
+    return bool(LABELS.search(LAYOUT.sub("", marks)))
+
+
 def parse(source: str) -> Page:
-    """Read a page in one pass. Missing end tags are implied, and an end tag without a start is ignored."""
+    """Read a page in one pass. Missing end tags are implied, and an end tag without a start is ignored.
+
+    The articles are those inside the fewest aside elements, and the elements around them are not dropped.
+    So a frame with a misleading class doesn't hide the article, and a teaser beside the article stays out.
+    """
     page = Page([], [], [], [])
-    open_: list[tuple[str, int, int, str]] = []  # tag, source position, first piece, role
+    # Tag, source position, first piece, role, and the fewest aside elements around an article in it.
+    open_: list[list] = []
+    asides: list[tuple[float, tuple[int, int]]] = []
+    found: list[tuple[float, tuple[int, int]]] = []
     at = articles = 0
 
     def close(until: int, end: int) -> None:
         nonlocal articles
         while len(open_) > until:
-            tag, start, first, role = open_.pop()
+            tag, start, first, role, around = open_.pop()
             reach = (first, len(page.pieces))
+            if open_:
+                open_[-1][4] = min(open_[-1][4], around)
             if role == "drop":
-                page.dropped.append(reach)
+                asides.append((around, reach))
             if role == "article":
-                page.articles.append(reach)
+                found.append((around, reach))
                 articles -= 1
             elif tag not in INLINE and not (articles and tag in PROSE) and tag not in ("html", "body"):
                 own = source[start:end]
@@ -100,12 +126,29 @@ def parse(source: str) -> Page:
         if tag in VOID:
             continue
         marks = " ".join("".join(m) for m in MARKS.findall(token[4])) if "=" in token[4] else ""
-        role = "drop" if tag in ASIDE or tag == "header" and not articles or marks and tag not in ("html", "body") and LABELS.search(marks) else ""
-        if not role and (tag in ("article", "main") or "main" in marks.lower().split()):
+        role, around = "drop" if is_aside(tag, marks, articles > 0) else "", math.inf
+        main = tag == "main" or "main" in marks.lower().split() and not role
+        if not articles and (tag in PAGE_PARTS or main):
+            sure = tag == "main" or main and MAIN_ROLE.search(token[4])
+            for outer in open_:
+                if outer[3] and (sure or outer[0] == "form"):
+                    outer[3] = ""
+        if not role and (tag == "article" or main):
+            if not articles:
+                around = sum(outer[3] == "drop" for outer in open_)
             role, articles = "article", articles + 1
-        open_.append((tag, token.start(), len(page.pieces), role))
+        open_.append([tag, token.start(), len(page.pieces), role, around])
     page.pieces.append(source[at:])
     close(0, len(source))
+
+    least = min((around for around, _ in found), default=0)
+    page.articles.extend(reach for around, reach in found if around == least)
+    page.dropped.extend(reach for around, reach in asides if around > least)
+    if least:
+        # Comments or teasers may be the only marked articles of a page whose own text is not marked.
+        beside = Page(page.pieces, [reach for _, reach in asides], [], page.subtrees)
+        if sum(text_sizes(beside)) >= sum(text_sizes(page)):
+            return beside
     return page
 
 

@@ -74,6 +74,24 @@ def test_templates_of_a_small_section_go_from_a_large_host(spark):
     assert found == {i: f"Own {i} {'red' if i < 6 else i}" for i in range(100)}
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form id='aspnetForm'><nav>Menu</nav>{}</form>", "<div class='content-sidebar-wrap'>{}<div class='sidebar'>Side</div></div>", "<div class='site has-sidebar'>{}</div>",
+        "<div class='promo-2024'>{}<aside><article>Teaser</article></aside></div>", "<div class='related'><article>Teaser</article></div>{}", "<head><title>T</title><body>{}",
+    ],
+)
+def test_a_frame_does_not_hide_the_article(frame):
+    read = lambda source: main_text(parse(frame.format(source)), set())
+    assert read("<article>Own<div class='share'>Share</div> text</article>") == "Own text"
+    assert read("<main class='no-sidebar'>Own text<form>Name</form></main>") == "Own text"
+    assert read("<article class='post tag-cookies'>Own text</article><ol class='comments'><li><article>First!</article></ol>") == "Own text"
+
+
+def test_comments_are_not_the_article_of_an_unmarked_page():
+    assert main_text(parse("<div>Own text of the page</div><div id='comments'><article>First!</article></div>"), set()) == "Own text of the page"
+
+
 def test_odd_markup_is_read_to_the_end():
     read = lambda source: main_text(parse(source), set())
     assert read("<p>a</div></p>b<table><tr><td>c<td>d</table>") == "a b c d"
