@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -101,26 +102,47 @@ def train(examples: list[tuple[str | None, str]], rarity: np.ndarray, rounds: in
     return LanguageModel(languages, weights.astype(np.float32), temperature)
 
 
+def fair_share(counts: Collection[int], total: int) -> int:
+    """The most that each may take so that all together take `total` at most, and small ones all they have; 1 at least."""
+    share = 1
+    for i, count in enumerate(sorted(counts)):
+        share = max(1, total // (len(counts) - i))
+        if count > share:
+            break
+        total -= count
+    return share
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Learn from the rows of `docs` whose `lang` is not null; None if there are none.
 
     Document frequencies cover all these rows. The weights come from at most `sample` of them, chosen by a
-    hash of their id, so the one task that trains doesn't grow with the corpus.
+    hash, so the one task that trains doesn't grow with the corpus. Each language gets an equal share of the
+    sample, or all its texts if it has fewer, so rare languages are learned as well.
     """
     known = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     number, holding = document_frequencies(known.select("text"))
     rarity = np.log((1 + number) / (1 + holding)) + 1
+    sizes = dict(known.groupBy("lang").count().collect())
+    if not sizes:
+        return None
+    share = fair_share(sizes.values(), sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_vocabularies()
-        rows = [row for batch in batches for row in zip(batch["text"].to_pylist(), batch["lang"].to_pylist())]
+        rows, taken = [], Counter()
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
+                if taken[lang] < share:
+                    taken[lang] += 1
+                    rows.append((text.as_py(), lang))
         if rows:
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(rows, rarity))]})
 
-    # Ids are thinned to a little more than the sample first, which keeps most texts out of the sort.
-    parts = max(1, int(number / (1.2 * sample + 1000)))
-    keyed = known.withColumn("key", F.xxhash64("doc_id")).where(F.col("key") % parts == 0)
-    chosen = keyed.orderBy("key", "lang", "text").limit(sample).repartition(1).sortWithinPartitions("key", "lang", "text")
+    # Each language is thinned to a little more than its share first, which keeps most texts out of the sort.
+    parts = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, max(1, int(size / (1.2 * share + 50))))))
+    keyed = known.withColumn("key", F.xxhash64("doc_id", "text")).where(F.col("key") % parts[F.col("lang")] == 0)
+    chosen = keyed.repartition(1).sortWithinPartitions("key", "lang", "text")
     found = chosen.select("text", "lang").mapInArrow(run, "model binary").collect()
     return pickle.loads(found[0].model) if found else None
 

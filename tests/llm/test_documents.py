@@ -9,7 +9,7 @@ import xxhash
 
 import corpus_pipeline
 from barwise.llm.components import components, forest
-from barwise.llm.language import UNKNOWN, fit_languages, identify_languages, letter_features
+from barwise.llm.language import UNKNOWN, fair_share, fit_languages, identify_languages, letter_features
 from barwise.llm.linear import Leader, probabilities
 from barwise.llm.quality import fit_quality, score_quality, train
 from barwise.llm.simhash import DISTANCE, anchors, fingerprint, link_fingerprints, near_duplicates
@@ -64,6 +64,17 @@ def test_languages_are_learned_from_tags(corpus):
     assert {r.lang_pred for r in identify_languages(docs.select("text"), None).collect()} == {UNKNOWN}
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    make = random.Random(7)
+    langs = ["en", "fr"] * 1500 + ["de"] * 12
+    docs = spark.createDataFrame([(i, sentence(make, lang), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = fit_languages(docs, sample=60)
+    unseen = spark.createDataFrame([(sentence(make, lang), lang) for lang in WORDS for _ in range(20)], "text string, lang string").select("lang", "text")
+    found = identify_languages(unseen, model).collect()
+    assert all(r.lang == r.lang_pred and r.score >= 0.5 for r in found)
+    assert [fair_share(counts, 60) for counts in ([1500, 1500, 12], [5, 6], [100] * 3, [9] * 100)] == [24, 55, 20, 1]
+
+
 def test_letter_features_do_not_depend_on_the_texts_before():
     texts = ["alpha beta", None, "x", "", "12", "été", "x"]
     (grams, first, letters), = letter_features(texts)
