@@ -32,20 +32,21 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that the tags name."""
+    """Drop documents without letters, or in none of the languages that the tags name, and number the `row`s left."""
     named = identify_languages(text_last(docs), fit_languages(docs), keep=True)
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= KEPT_LANGUAGE)).select(docs.columns)
+    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= KEPT_LANGUAGE)).select(F.monotonically_increasing_id().alias("row"), *docs.columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    A document without an id can't be named as the one to keep, and goes. Rows that repeat an id and its
-    text count as one.
+    Rows are told apart by the `row` number written with them, so it doesn't matter if ids are missing or
+    repeated. A document without an id is kept if no near copy has one.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = near_duplicates(docs.select(order.alias("doc_id"), "text"))
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return docs.join(kept, "row", "left_semi").drop("row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,10 +168,20 @@ def test_near_duplicates_take_the_smallest_id(spark):
     assert near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    make = random.Random(8)
+    one, two, three, four = (sentence(make, lang, 2000) for lang in ("en", "fr", "de", "en"))
+    rows = [(None, one), (None, two), (5, two + " pain"), (7, three), (7, three + " Hund"), (7, four), (7, four), (9, four)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "row long, doc_id long, text string")
+    kept = corpus_pipeline.deduplicate(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[:50]) for r in kept) == sorted([(0, one[:50]), (5, two[:50]), (7, three[:50]), (7, four[:50])])
+
+
 def test_pipeline_keeps_clean_documents_once(spark, corpus, tmp_path):
     docs, labels = corpus
     copies = docs.where("doc_id BETWEEN 1 AND 4").selectExpr("doc_id + 1000 AS doc_id", "text", "lang", "source", "n_chars")
     docs.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.collect()} == {i for i in range(300) if i % 5}
+    # The row without an id has a clean text of its own.
+    assert {r.doc_id for r in packed.collect()} == {None, *(i for i in range(300) if i % 5)}
