@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.codes import codebook_digest, encode_vectors
 from barwise.llm.html import extract_text
 from barwise.llm.language import fit_languages, identify_languages
+from barwise.llm.matrices import COMPLETE
 from barwise.llm.packing import pack_documents
 from barwise.llm.quality import fit_quality, score_quality
+from barwise.llm.shared import written
 from barwise.llm.simhash import near_duplicates
 from barwise.llm.topk import top_inner_products
 from barwise.llm.vectors import near_duplicate_vectors
+from barwise.llm.tokens import count_tokens, round_trip_digests
 from barwise.llm.warc import header_field, read_archive, write_archive
+from barwise.llm.whitening import fit_whitening, identity_error, whiten
 from barwise.sources.store import new_folder
-from barwise.llm.tokens import count_tokens, round_trip_digests
 
 #: Documents that score lower are taken as poor.
 KEPT_QUALITY = 0.3
@@ -88,3 +92,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, for use as training documents."""
     return extract_text(table(spark, folder, "pages"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in eight bytes, with the error of its code and of all vectors with its label."""
+    found, codebooks = encode_vectors(table(spark, folder, "embeddings"))
+    codes = written(found, "codes")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return codes.alias("one").join(labels.alias("all"), F.col("one.label").eqNullSafe(F.col("all.label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row each, with how much they explain.
+
+    Components are whole numbers, floor(64 * x) + 1000000. `deviation` is exact, and null if it outgrows 64 bits.
+    """
+    numbers = F.expr("transform(embedding, x -> floor(64 * double(x)) + 1000000)")
+    vectors = table(spark, folder, "embeddings").where(COMPLETE).select("vec_id", numbers.alias("embedding"))
+    model = fit_whitening(vectors)
+    found = written(whiten(vectors, model), "whitened")
+    count, total, share = (0, [], []) if model is None else (model.count, model.total.astype(int).tolist(), (model.spread / model.trace).tolist())
+    apart = F.zip_with("embedding", F.lit(total).cast("array<bigint>"), lambda x, all_: x * count - all_)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    rows = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.lit(share).cast("array<double>"), "at").alias("explained"), F.lit(identity_error(found)).alias("identity_error"),
+    )
