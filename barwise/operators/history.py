@@ -70,12 +70,13 @@ def apply_batches(
     `batches` holds the tracked columns plus `run_ts` and `load_id` (any
     orderable batch id). `history` is the previous history table or None.
     Times never go backwards: the earliest batch must not be older than the
-    newest version start already in the history.
+    newest version start already in the history. With `validate`, this and the
+    keys are checked first, which reads the batches once more.
     """
     tracked = [c for c in batches.columns if c not in ("run_ts", "load_id")]
     if validate:
         validate_batches(batches, key)
-    if history is not None:
+    if validate and history is not None:
         newest = history.agg(F.max("valid_from").alias("t")).first()["t"]
         oldest = batches.agg(F.min("run_ts").alias("t")).first()["t"]
         if newest is not None and oldest is not None and oldest < newest:

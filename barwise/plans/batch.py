@@ -436,7 +436,7 @@ def ingest_landed_csv_job(spark: SparkSession, lines: DataFrame, raw_root: str,
         parsed.where(F.col("status") == "ok").select("file_id", "line_no", *ingest.RAW_COLUMNS), raw_root, allow_empty=True
     )
     store.replace_table(
-        parsed.where(F.col("status") == "rejected").select("file_id", "line_no", F.col("text").alias("line")),
+        parsed.where(F.col("status") == "rejected").select("file_id", "file_name", "line_no", "line"),
         quarantine_root,
         allow_empty=True,
     )

@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.functions.columns import valid_bar
 from barwise.operators import forecast as fc
@@ -22,20 +23,20 @@ from barwise.sources import store, tables
 CURRENT_COLUMNS = ("symbol", "date", "open", "close", "min", "max", "volume", "load_id", "loaded_at")
 # Latest delivery wins; rows tied on both are identical copies.
 CURRENT_TIEBREAK = ("loaded_at", "load_id")
+CURRENT_BARS = T.StructType([tables.PRICE_LOADS[c] for c in CURRENT_COLUMNS])
 STATE_COLUMNS = staging.STAGED_COLUMNS + ("loaded_at", "load_id")
 
 
 # ---- raw history: one bulk append per load ------------------------------
 
 
-def append_loads(raw: DataFrame, root: str) -> list[str]:
-    """Append every load's valid rows to the raw history, each load once."""
-    valid = raw.where(valid_bar()).select(*tables.PRICE_LOADS.fieldNames())
-    return store.append_parts(valid, root, "load_id", lambda v: f"load-{v}")
+def append_loads(raw: DataFrame, root: str) -> int:
+    """Append every load's valid rows to the raw history, each load once; returns the number of new loads."""
+    return store.append_new(raw.where(valid_bar()).select(*tables.PRICE_LOADS.fieldNames()), root, "load_id")
 
 
 def read_raw_history(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_appended(spark, root, tables.PRICE_LOADS).select(*tables.PRICE_LOADS.fieldNames())
+    return store.read_appended(spark, root, tables.PRICE_LOADS, "load_id")
 
 
 def append_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -65,9 +66,14 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_current(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """Merge a batch into the published current-bars table; read it back."""
-    merged = merge_current(store.read_current(spark, root), batch)
-    return spark.read.parquet(store.replace_table(merged, root, allow_empty=True))
+    """Merge a batch into the published current-bars table; read it back.
+
+    Only the buckets of the symbols in the batch are read and written.
+    """
+    buckets = store.touched_buckets(staging.valid_rows(batch), "symbol")
+    current = store.read_folders(spark, root, store.in_buckets(store.current_folders(spark, root), buckets), CURRENT_BARS)
+    store.commit(spark, root, store.write_buckets(merge_current(current, batch), root, buckets, "symbol"))
+    return store.read_folders(spark, root, store.current_folders(spark, root), CURRENT_BARS)
 
 
 def current_bars_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -132,26 +138,86 @@ def latest_run(runs: DataFrame) -> int:
     return row["m"]["load_id"]
 
 
+def update_indicators(spark: SparkSession, batch: DataFrame, state_root: str, indicator_root: str, name: str | None = None) -> None:
+    """Merge landed rows into the staged state, and refresh the indicators that they change.
+
+    Only the buckets of delivered symbols are read and written in the state, and only those of changed
+    symbols among the indicators; all others keep their files. The indicators are published before the
+    state. If a job stops in between, the same batch finds the old state, derives the same changes and
+    publishes the same indicators. Once the state carries the batch's `name`, a repeat does nothing.
+    """
+    if name is not None and store.current_meta(spark, state_root) == name:
+        return
+    read = lambda root, folders, buckets, schema: store.read_folders(spark, root, store.in_buckets(folders, buckets), schema)
+    delivered = store.touched_buckets(staging.normalize(staging.valid_rows(batch)), "symbol")
+    state = read(state_root, store.current_folders(spark, state_root), delivered, tables.STAGED_STATE)
+    merged, changed = merge_state(state, batch)
+    states = store.write_buckets(merged, state_root, delivered, "symbol")
+    touched = store.touched_buckets(changed, "symbol")
+    old = read(indicator_root, store.current_folders(spark, indicator_root), touched, tables.INDICATORS)
+    staged = read(state_root, states, touched, tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
+    rows = store.write_buckets(refresh_indicators(old, staged, changed), indicator_root, touched, "symbol")
+    store.commit(spark, indicator_root, rows, name)
+    store.commit(spark, state_root, states, name)
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame:
+    """The staged bars that `update_indicators` keeps."""
+    return store.read_folders(spark, root, store.current_folders(spark, root), tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
+
+
+def read_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return store.read_folders(spark, root, store.current_folders(spark, root), tables.INDICATORS)
+
+
 def refresh_indicators_incremental(spark: SparkSession, base: str) -> DataFrame:
     """Indicators over all loads but the latest, then refreshed with it."""
     raw = tables.price_loads(spark, base)
     last = latest_run(tables.load_runs(spark, base))
-    before = raw.where(~F.col("load_id").eqNullSafe(F.lit(last)))
-    new_load = raw.where(F.col("load_id") == F.lit(last))
     root = store.new_folder(spark, "incremental")
-    state = spark.read.parquet(store.replace_table(stage_state(before), f"{root}/state", allow_empty=True))
-    old_ind = spark.read.parquet(
-        store.replace_table(indicators.fact_indicators(state.select(*staging.STAGED_COLUMNS)), f"{root}/indicators", allow_empty=True)
-    )
-    new_state, changed = merge_state(state, new_load)
-    new_state = spark.read.parquet(store.replace_table(new_state, f"{root}/state", allow_empty=True))
-    refreshed = refresh_indicators(old_ind, new_state.select(*staging.STAGED_COLUMNS), changed)
-    return spark.read.parquet(store.replace_table(refreshed, f"{root}/indicators", allow_empty=True))
+    for batch in (raw.where(~F.col("load_id").eqNullSafe(F.lit(last))), raw.where(F.col("load_id") == F.lit(last))):
+        update_indicators(spark, batch, f"{root}/state", f"{root}/indicators")
+    return read_indicators(spark, f"{root}/indicators")
 
 
 # ---- tested snapshot -----------------------------------------------------
 
 
+CLOSED = "part=closed"
+#: Folders of closed versions that a history may have before they are joined into one.
+CLOSED_FOLDERS = 64
+
+
+def write_history(
+    spark: SparkSession,
+    root: str,
+    batches: DataFrame,
+    key: tuple[str, ...] = staging.KEY,
+    check: tuple[str, ...] = ("close_price",),
+    undo: tuple[list[str], Column] | None = None,
+) -> list[str]:
+    """Apply batches to the history at `root`; returns the folders of its next version, not yet published.
+
+    Only the versions that were open are rewritten. Those that a batch closes go to a folder of their own
+    beside the earlier ones. With `undo`, the batches since an instant are taken back first; it names the
+    folders with the versions that they closed.
+    """
+    folders = store.current_folders(spark, root)
+    live = [f for f in folders if not f.endswith(CLOSED) or undo and f in undo[0]]
+    current = store.read_folders(spark, root, live) if live else None
+    if undo and current is not None:
+        current = history.before(current, undo[1])
+    updated = history.apply_batches(current, batches, key, check, validate=False)
+    closed = [f for f in folders if f not in live]
+    if len(closed) >= CLOSED_FOLDERS:
+        updated, closed = updated.unionByName(store.read_folders(spark, root, closed)), []
+    new = store.write_parts(updated, root, F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
+    if not closed and not new:
+        new = [f"{store.new_version(spark, root)}/empty"]  # an empty table has columns too
+        updated.write.parquet(f"{root}/{new[0]}")
+    return closed + new
+
+
 def history_watermark(spark: SparkSession, root: str) -> tuple[int, int] | None:
     """The last applied batch of a history: (run_ts in epoch microseconds, load_id)."""
     meta = store.current_meta(spark, root)
@@ -161,29 +227,27 @@ def history_watermark(spark: SparkSession, root: str) -> tuple[int, int] | None:
     return int(micros), int(load)
 
 
-def apply_to_history(spark: SparkSession, batches: DataFrame, root: str) -> DataFrame:
-    """Apply staged batches to the published history, all or nothing.
+def apply_to_history(
+    spark: SparkSession, batches: DataFrame, root: str, key: tuple[str, ...] = staging.KEY, check: tuple[str, ...] = ("close_price",)
+) -> DataFrame:
+    """Apply batches to the published history, all or nothing; read it back.
 
-    Batches at or below the stored high-water mark (run_ts, load_id) were
-    applied before and are skipped, so a replayed batch changes nothing. The
-    mark is kept as epoch microseconds computed by Spark, so it does not
-    depend on the time zone of the driver process.
+    The batch applied last may come again and changes nothing. Batches of an earlier time can't be applied
+    any more and raise a `HistoryError`. Times are compared as epoch microseconds worked out by Spark, so they
+    don't depend on the time zone of the driver process.
     """
-    mark = history_watermark(spark, root)
     us = F.unix_micros("run_ts")
+    place = F.struct(us.alias("us"), F.col("load_id"))
+    oldest, last = batches.agg(F.min(us), F.max(place)).first()
+    mark = history_watermark(spark, root)
     if mark is not None:
-        micros, load = mark
-        batches = batches.where((us > F.lit(micros)) | ((us == F.lit(micros)) & (F.col("load_id") > F.lit(load))))
-    top = batches.select(F.max(F.struct(us.alias("us"), F.col("load_id"))).alias("m")).first()["m"]
-    current = store.read_current(spark, root)
-    if top is None:
-        if current is not None:
-            return current
-        empty = history.apply_batches(None, batches, validate=False)
-        return spark.read.parquet(store.replace_table(empty, root, allow_empty=True))
-    updated = history.apply_batches(current, batches)
-    stamp = f"{top['us']}|{top['load_id']}"
-    return spark.read.parquet(store.replace_table(updated, root, allow_empty=True, meta=stamp))
+        if oldest is not None and oldest < mark[0]:
+            raise history.HistoryError(f"a batch is older than batch {mark[1]}, which was applied before")
+        batches = batches.where((us > mark[0]) | (F.col("load_id") > mark[1]))
+    if last is not None and tuple(last) != mark or not store.current_folders(spark, root):
+        folders = write_history(spark, root, batches, key, check)
+        store.commit(spark, root, folders, None if last is None else f"{last['us']}|{last['load_id']}")
+    return store.read_current(spark, root)
 
 
 def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: str) -> DataFrame:
@@ -194,12 +258,11 @@ def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: s
     all its rows, so the parts of a load give the same history as the whole load. Rows older than that
     instant can't be applied any more and raise a `HistoryError`.
     """
-    current, meta = store.read_current(spark, root), store.current_meta(spark, root)
-    latest = None
+    meta, undo, latest = store.current_meta(spark, root), None, None
     if meta:
         done, kept = meta.split(" ")
         if done == part:
-            return current
+            return store.read_current(spark, root)
         latest = spark.read.parquet(f"{root}/{kept}")
     us = F.unix_micros("run_ts")
     folder = f"loads-{uuid.uuid4().hex[:12]}"
@@ -207,13 +270,27 @@ def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: s
         late = batches.where(us < top).agg(F.min("run_ts")).first()[0]
         if late is not None:
             raise history.HistoryError(f"a load of {late} arrived after later loads were applied")
-        batches = latest.where(us == top).unionByName(batches)
-        current = history.before(current, F.timestamp_micros(F.lit(top)))
+        if not batches.where(us == top).isEmpty():
+            batches = latest.where(us == top).unionByName(batches)
+            closed = [f for f in store.current_folders(spark, root) if f.endswith(CLOSED)]
+            undo = ([f for f in closed if not store.read_folders(spark, root, [f]).where(F.unix_micros("valid_to") == top).isEmpty()], F.timestamp_micros(F.lit(top)))
     # One row per key and load, whichever part brought it.
     staging.keep_one_per_key(batches, key=("load_id", "run_ts", *staging.KEY)).write.parquet(f"{root}/{folder}")
     merged = spark.read.schema(batches.schema).parquet(f"{root}/{folder}")
-    updated = history.apply_batches(current, merged, validate=False)
-    return spark.read.parquet(store.replace_table(updated, root, allow_empty=True, meta=f"{part} {folder}"))
+    store.commit(spark, root, write_history(spark, root, merged, undo=undo), f"{part} {folder}")
+    return store.read_current(spark, root)
+
+
+def test_and_snapshot(
+    spark: SparkSession, raw: DataFrame, staged: DataFrame, ind: DataFrame, tickers: DataFrame, runs: DataFrame, history_root: str, run_ts: datetime, run_id: int
+) -> tuple[DataFrame, bool]:
+    """Run the data tests, and take the snapshot only if all pass; returns their summary and whether it was taken."""
+    rows = quality.check_suite(raw, staged, ind, tickers, runs).collect()
+    passed = all(r["passed"] for r in rows)
+    if passed:
+        stamp = (F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(run_id).cast("bigint").alias("load_id"))
+        apply_to_history(spark, staged.select(*staging.STAGED_COLUMNS, *stamp), history_root)
+    return spark.createDataFrame(rows, quality.SUMMARY_SCHEMA), passed
 
 
 def transform_test_snapshot_job(
@@ -221,22 +298,15 @@ def transform_test_snapshot_job(
 ) -> tuple[DataFrame, bool]:
     """Stage, publish indicators, test, and snapshot only if all tests pass.
 
-    Returns the test summary rows and whether the snapshot was taken. The
-    staging view and indicator table are published even when tests fail.
+    Returns the test summary rows and whether the snapshot was taken. The staged bars, as the view
+    `stg_prices`, and the indicator table are published even when tests fail. Bars are staged once.
     """
-    staged = store.publish_view(staging.stage(raw), "stg_prices")
+    staged = spark.read.parquet(store.replace_table(staging.stage(raw), f"{out_root}/staged", allow_empty=True))
+    store.publish_view(staged, "stg_prices")
     ind = spark.read.parquet(
         store.replace_table(indicators.fact_indicators(staged), f"{out_root}/fact_indicators", allow_empty=True)
     )
-    summary = quality.check_suite(raw, staged, ind, tickers, runs)
-    rows = summary.collect()
-    passed = all(r["passed"] for r in rows)
-    if passed:
-        batch = staged.select(
-            *staging.STAGED_COLUMNS, F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(run_id).cast("bigint").alias("load_id")
-        )
-        apply_to_history(spark, batch, f"{out_root}/bar_history")
-    return spark.createDataFrame(rows, quality.SUMMARY_SCHEMA), passed
+    return test_and_snapshot(spark, raw, staged, ind, tickers, runs, f"{out_root}/bar_history", run_ts, run_id)
 
 
 def transform_test_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -258,36 +328,38 @@ def runs_for_day(runs: DataFrame, as_of: date) -> DataFrame:
 
 
 def daily_run_job(spark: SparkSession, base: str, root: str, as_of: date) -> DataFrame:
-    """One day's run: ingest the day's loads, stage, indicators, forecast,
-    tests and snapshot. Every step is idempotent, so running a day twice
-    leaves the same tables. Returns one status row per step.
+    """One day's run: ingest the day's loads, stage, indicators, forecast, tests and snapshot.
+
+    The day's loads are merged into the staged bars kept from the days before, and only indicators that they
+    change are worked out anew. Every step can be repeated, so running the latest day twice leaves the same
+    tables. A day before one whose snapshot or forecasts are recorded raises a `HistoryError` before anything
+    is written. Returns one status row per step.
     """
-    raw_all = tables.price_loads(spark, base)
+    run_ts, run_id = datetime.combine(as_of, datetime.min.time(), UTC), int(as_of.strftime("%Y%m%d"))
+    for name in ("bar_history", "forecast_history"):
+        mark = history_watermark(spark, f"{root}/{name}")
+        if mark is not None and run_ts.timestamp() * 1_000_000 < mark[0]:
+            raise history.HistoryError(f"{as_of} is older than the latest day in {name}")
     runs = tables.load_runs(spark, base)
-    tickers = tables.tickers(spark, base)
-    day_runs = runs_for_day(runs, as_of)
-    day_loads = raw_all.join(day_runs.select("load_id"), "load_id", "left_semi")
+    day_loads = tables.price_loads(spark, base).join(runs_for_day(runs, as_of).select("load_id"), "load_id", "left_semi")
     appended = append_loads(day_loads, f"{root}/raw_history")
-    raw = read_raw_history(spark, f"{root}/raw_history")
-    known_runs = runs.where(F.col("run_date") <= F.lit(as_of))
+    update_indicators(spark, day_loads, f"{root}/staged", f"{root}/fact_indicators")
+    staged = store.publish_view(read_state(spark, f"{root}/staged"), "stg_prices")
+    summary, passed = test_and_snapshot(
+        spark, read_raw_history(spark, f"{root}/raw_history"), staged, read_indicators(spark, f"{root}/fact_indicators"),
+        tables.tickers(spark, base), runs.where(F.col("run_date") <= F.lit(as_of)), f"{root}/bar_history", run_ts, run_id,
+    )
     from barwise.plans.batch import train_forecast_job
 
-    summary, passed = transform_test_snapshot_job(
-        spark, raw, tickers, known_runs, root, datetime.combine(as_of, datetime.min.time(), UTC), int(as_of.strftime("%Y%m%d"))
-    )
-    staged = spark.table("stg_prices")
     outputs = train_forecast_job(spark, staged, f"{root}/forecast")
-    forecast_rows = outputs["forecast"].count()
     record_forecast_runs(spark, outputs["forecast"].withColumn("as_of", F.lit(as_of)), f"{root}/forecast_history")
     steps = [
-        ("ingest", len(appended), "loads appended"),
-        ("tests", sum(1 for r in summary.collect() if not r["passed"]), "failed tests"),
-        ("snapshot", 1 if passed else 0, "applied"),
-        ("forecast", forecast_rows, "forecast rows"),
+        ("ingest", appended, "loads appended"),
+        ("tests", summary.where(~F.col("passed")).count(), "failed tests"),
+        ("snapshot", int(passed), "applied" if passed else "held back by failed tests"),
+        ("forecast", outputs["forecast"].count(), "forecast rows"),
     ]
-    return spark.createDataFrame(
-        [(as_of, s, int(v), d) for s, v, d in steps], "as_of date, step string, value bigint, detail string"
-    )
+    return spark.createDataFrame([(as_of, *step) for step in steps], "as_of date, step string, value bigint, detail string")
 
 
 def completed_days(spark: SparkSession, root: str) -> set[str]:
@@ -358,9 +430,8 @@ def record_forecast_runs(spark: SparkSession, forecasts: DataFrame, root: str) -
     """Apply forecast runs to the forecast history at `root`; read it back.
 
     The history is keyed by (series, ts) and watches the forecast value, so
-    every revision of a forecast for a date is a new version. Runs not newer
-    than the history's latest version were recorded before and are skipped,
-    so recording the same runs again changes nothing.
+    every revision of a forecast for a date is a new version. The run recorded
+    last may come again and changes nothing; an older one raises a `HistoryError`.
     """
     batches = forecasts.select(
         "series",
@@ -371,15 +442,7 @@ def record_forecast_runs(spark: SparkSession, forecasts: DataFrame, root: str) -
         F.col("as_of").cast("timestamp").alias("run_ts"),
         F.unix_date("as_of").cast("bigint").alias("load_id"),
     )
-    current = store.read_current(spark, root)
-    if current is not None:
-        newest = current.agg(F.max("valid_from").alias("t")).first()["t"]
-        if newest is not None:
-            batches = batches.where(F.col("run_ts") > F.lit(newest))
-    # A forecast has one row per (run, series, step) and no NULL key, so the
-    # batch checks, which would evaluate the forecasts twice more, are skipped.
-    hist = history.apply_batches(current, batches, key=("series", "ts"), check=("forecast",), validate=False)
-    return spark.read.parquet(store.replace_table(hist, root, allow_empty=True))
+    return apply_to_history(spark, batches, root, ("series", "ts"), ("forecast",))
 
 
 def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -389,8 +452,11 @@ def forecast_drift(spark: SparkSession, base: str) -> DataFrame:
     run_date <= day). The runs are recorded in a type-2 history keyed by
     (series, ts); each version carries the forecast it replaced.
     """
+    root = store.new_folder(spark, "forecast_history")
     forecasts = forecasts_as_of(tables.price_loads(spark, base), tables.load_runs(spark, base))
-    hist = record_forecast_runs(spark, forecasts, store.new_folder(spark, "forecast_history"))
+    # Written first, because recording looks at the runs' days and then at their forecasts.
+    forecasts = spark.read.parquet(store.replace_table(forecasts, f"{root}/runs", allow_empty=True))
+    hist = record_forecast_runs(spark, forecasts, f"{root}/history")
     return history.revisions(hist, ("series", "ts"), "forecast")
 
 

@@ -1,20 +1,25 @@
-"""Published tables: all-or-nothing replace, per-load append, views.
+"""Published tables: all-or-nothing replace, append once, views.
 
 Plain Parquet has no transactions, and a failed `mode("overwrite")` destroys
-the old files. A published table is therefore a folder of immutable versions
-plus a commit log:
+the old files. A published table is therefore a set of folders that are never
+changed, and a log of commits that say which of them make up the table:
 
     <root>/v-000007-<uuid>/        one complete Parquet write
-    <root>/_commits/000007         names the version it publishes
+    <root>/_commits/000007         the folders of the version, and a note
 
-A replace writes a new version, reads it back, validates it, and only then
-adds the next commit file. Readers take the highest commit. A failed or
-rejected write adds no commit, so the previous version stays readable. An
-append-only table is a set of folders, each committed by one manifest that
-names the parts (loads, micro-batches) it holds:
+A replace writes a new folder, reads it back, validates it, and only then adds
+the next commit. Readers take the highest commit. A failed or rejected write
+adds none, so the previous version stays readable. A version may keep folders
+of the one before it, so a job can write only the buckets that it changes.
 
-    <root>/f-<uuid>/               one bulk write of several parts
-    <root>/_parts/f-<uuid>         the part names, written whole by a rename
+An append-only table takes each part (a load, a micro-batch) once:
+
+    <root>/rows/batch=<uuid>/      one bulk write of several parts
+    <root>/done/                   a table of finished parts and their batch
+
+What is new is found by an anti-join with the finished parts, and rows count
+only if their part and batch are among them. So no list of parts passes
+through the driver, and a write that stopped half way is never seen.
 
 One writer per table is assumed. File-system calls go through Hadoop's
 FileSystem API, so the same code works on HDFS, object stores and local disk.
@@ -22,11 +27,17 @@ FileSystem API, so the same code works on HDFS, object stores and local disk.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Buckets of a table that is replaced in part. A commit names one folder for each.
+BUCKETS = 64
 
 
 class RejectedWrite(Exception):
@@ -107,29 +118,45 @@ def _commits(spark: SparkSession, root: str) -> list[str]:
     return [n for n in list_names(spark, f"{root}/_commits") if n.isdigit()]
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the published version of a table, or None if never published."""
+def _latest(spark: SparkSession, root: str) -> dict:
     commits = _commits(spark, root)
-    if not commits:
-        return None
-    return f"{root}/{read_text(spark, f'{root}/_commits/{commits[-1]}').splitlines()[0]}"
+    return json.loads(read_text(spark, f"{root}/_commits/{commits[-1]}")) if commits else {"folders": [], "meta": None}
+
+
+def current_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the published version of a table, below its root; none if it was never published."""
+    return _latest(spark, root)["folders"]
 
 
 def current_meta(spark: SparkSession, root: str) -> str | None:
     """The note stored with the published version (e.g. a high-water mark)."""
-    commits = _commits(spark, root)
-    if not commits:
-        return None
-    lines = read_text(spark, f"{root}/_commits/{commits[-1]}").splitlines()
-    return lines[1] if len(lines) > 1 else None
+    return _latest(spark, root)["meta"]
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    version = current_version(spark, root)
-    if version is None:
-        return None
+def read_folders(spark: SparkSession, root: str, folders: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Rows of some folders of a table; without folders, an empty table of the given schema."""
+    if not folders:
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders))
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    folders = current_folders(spark, root)
+    return read_folders(spark, root, folders, schema) if folders else None
+
+
+def commit(spark: SparkSession, root: str, folders: list[str], meta: str | None = None) -> None:
+    """Publish the table that the folders below `root` make up, in place of the version before."""
+    commits = _commits(spark, root)
+    number = int(commits[-1]) + 1 if commits else 1
+    write_text(spark, f"{root}/_commits/{number:06d}", json.dumps({"folders": folders, "meta": meta}))
+
+
+def new_version(spark: SparkSession, root: str) -> str:
+    """Name of a folder for the next version's files."""
+    commits = _commits(spark, root)
+    return f"v-{int(commits[-1]) + 1 if commits else 1:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def replace_table(
@@ -140,16 +167,14 @@ def replace_table(
     sort_within: list[str] | None = None,
     meta: str | None = None,
 ) -> str:
-    """All-or-nothing replace of the table at `root`; returns the new version.
+    """All-or-nothing replace of the table at `root`; returns the new version's path.
 
     The batch is written once to a new version folder, read back and checked
     there (emptiness, then `validate`, which raises to reject), so the checks
     see exactly the published bytes and the input plan runs only once. Any
     exception leaves the previous version published.
     """
-    spark = df.sparkSession
-    seq = int(_commits(spark, root)[-1]) + 1 if _commits(spark, root) else 1
-    name = f"v-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    spark, name = df.sparkSession, new_version(df.sparkSession, root)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(f"{root}/{name}")
     written = spark.read.schema(df.schema).parquet(f"{root}/{name}")
@@ -157,92 +182,93 @@ def replace_table(
         raise RejectedWrite(f"empty batch for {root}; previous version kept")
     if validate is not None:
         validate(written)
-    write_text(spark, f"{root}/_commits/{seq:06d}", name if meta is None else f"{name}\n{meta}")
+    commit(spark, root, [name], meta)
     return f"{root}/{name}"
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a lazy query under a name for SQL users of the session."""
-    df.createOrReplaceTempView(name)
-    return df
+def bucket_of(key: str | Column) -> Column:
+    """The bucket that a key's rows lie in."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, key: str) -> list[int]:
+    """Buckets that the keys of `rows` lie in: at most `BUCKETS` numbers."""
+    return sorted(r[0] for r in rows.select(bucket_of(key)).distinct().collect())
 
 
-def _write_manifest(spark: SparkSession, root: str, folder: str, parts: list[str]) -> None:
-    """Commit `folder` with the parts it holds: write a hidden file, then rename.
+def _bucket(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
-    The rename makes the manifest appear whole or not at all, so a reader
-    never sees a folder committed with only some of its parts listed.
+
+def in_buckets(folders: list[str], buckets: list[int]) -> list[str]:
+    """Those of a bucketed table's folders that hold the given buckets."""
+    return [f for f in folders if int(f.rpartition("=")[2]) in buckets]
+
+
+def write_parts(df: DataFrame, root: str, part: Column, spread: str | None = None) -> list[str]:
+    """Write rows for the next version, a folder for each value of `part`; returns the folders, not yet published.
+
+    With `spread`, rows are moved so that a part's rows lie in few files, and large parts in several.
     """
-    hidden = f"{root}/_parts/.{folder}-{uuid.uuid4().hex[:6]}"
-    write_text(spark, hidden, "\n".join(parts))
-    fs, src = _fs(spark, hidden)
-    _, dst = _fs(spark, f"{root}/_parts/{folder}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not commit {folder} under {root}")
+    name = new_version(df.sparkSession, root)
+    parted = df.withColumn("part", part)
+    (parted.hint("rebalance", spread) if spread else parted).write.partitionBy("part").parquet(f"{root}/{name}")
+    return [f"{name}/{folder}" for folder in list_names(df.sparkSession, f"{root}/{name}") if folder.startswith("part=")]
 
 
-def appended_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Committed folders of an append-only table: folder -> part names in it.
+def write_buckets(df: DataFrame, root: str, buckets: list[int], key: str) -> list[str]:
+    """Write all rows that some buckets hold from now on; returns the folders of the next version, not yet published.
 
-    A folder is committed by one manifest `_parts/<folder>` listing its parts,
-    created only after the folder was written completely.
+    The other buckets keep their files.
     """
-    out: dict[str, list[str]] = {}
-    for name in list_names(spark, f"{root}/_parts"):
-        if not name.startswith("."):
-            out[name] = [p for p in read_text(spark, f"{root}/_parts/{name}").splitlines() if p]
-    return out
+    folders = current_folders(df.sparkSession, root)
+    kept = [f for f in folders if f not in in_buckets(folders, buckets)]
+    return kept + (write_parts(df, root, bucket_of(key), "part") if buckets else [])
 
 
-def committed_parts(spark: SparkSession, root: str) -> set[str]:
-    return {p for parts in appended_folders(spark, root).values() for p in parts}
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a lazy query under a name for SQL users of the session."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def _finished(spark: SparkSession, root: str, part: T.StructField) -> DataFrame:
+    """Parts of an append-only table that were written whole, and the batch that holds each."""
+    schema = T.StructType([part, T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{root}/done") if path_exists(spark, f"{root}/done") else spark.createDataFrame([], schema)
 
 
-def append_parts(df: DataFrame, root: str, part_col: str, label: Callable[[object], str]) -> list[str]:
-    """Append the parts of `df` (one per value of `part_col`) not yet committed.
+def append_new(df: DataFrame, root: str, part: str) -> int:
+    """Append the rows whose part (a value of the column `part`) the table lacks; returns the number of parts added.
 
-    The pending parts are written in one bulk job into a fresh folder and
-    committed together by one manifest naming them. A part already committed
-    is never written again, so appending the same input twice, or after a
-    stop, adds nothing twice. The part values are collected to choose the
-    pending ones; there is one per load, not per row.
+    Appending the same input twice, or again after a stop, adds nothing twice. Rows without a part are left out.
     """
-    spark = df.sparkSession
-    done = committed_parts(spark, root)
-    values = [r[0] for r in df.select(part_col).distinct().collect()]
-    pending = [v for v in values if label(v) not in done]
-    if not pending:
-        return []
-    folder = f"f-{uuid.uuid4().hex[:12]}"
-    batch = df if len(pending) == len(values) else df.where(df[part_col].isin(pending))
-    batch.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    _write_manifest(spark, root, folder, [label(v) for v in pending])
-    return [label(v) for v in pending]
+    spark, batch = df.sparkSession, uuid.uuid4().hex[:12]
+    new = df.where(F.col(part).isNotNull()).join(_finished(spark, root, df.schema[part]), part, "left_anti").select(*df.columns)
+    new.write.parquet(f"{root}/rows/batch={batch}")
+    added = spark.read.schema(df.schema).parquet(f"{root}/rows/batch={batch}").select(part, F.lit(batch).alias("batch")).distinct()
+    added.write.mode("append").parquet(f"{root}/done")
+    return _finished(spark, root, df.schema[part]).where(F.col("batch") == batch).count()
 
 
-def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of the committed folders of an append-only table."""
-    folders = sorted(appended_folders(spark, root))
-    if not folders:
+def read_appended(spark: SparkSession, root: str, schema: T.StructType, part: str) -> DataFrame:
+    """Rows of all finished parts of an append-only table."""
+    if not path_exists(spark, f"{root}/rows"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{f}" for f in folders])
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(f"{root}/rows")
+    return rows.join(_finished(spark, root, schema[part]), [part, "batch"], "left_semi").select(*schema.names)
 
 
 def write_batch_once(df: DataFrame, root: str, batch_key: str) -> bool:
-    """Write one micro-batch's output exactly once, keyed by `batch_key`.
+    """Write one micro-batch's output once, keyed by `batch_key`.
 
-    Returns False (and writes nothing) when that key was committed before,
-    as when a stream replays a batch after a restart.
+    Returns False when that key was written before, as when a stream replays a batch after a restart, or if
+    there is nothing to write.
     """
-    spark = df.sparkSession
-    if batch_key in committed_parts(spark, root):
-        return False
-    folder = f"b-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    _write_manifest(spark, root, folder, [batch_key])
-    return True
-
-
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Union of every committed micro-batch output under `root`."""
-    return read_appended(spark, root, schema)
+    return append_new(df.withColumn("batch_key", F.lit(batch_key)), root, "batch_key") > 0
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every micro-batch output that was written whole under `root`."""
+    keyed = T.StructType([*schema.fields, T.StructField("batch_key", T.StringType())])
+    return read_appended(spark, root, keyed, "batch_key").select(*schema.names)

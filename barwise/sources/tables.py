@@ -65,6 +65,26 @@ LANDED_LINES = T.StructType(
 
 RAW_PRICES = T.StructType([f for f in PRICE_LOADS.fields if f.name not in ("load_id", "loaded_at")])
 
+PRICE = T.DecimalType(18, 6)
+STAGED_BARS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        *(T.StructField(f"{c}_price", PRICE) for c in ("open", "high", "low", "close")),
+        T.StructField("volume", T.DecimalType(38, 0)),
+    ]
+)
+# Staged bars with the delivery that supplied each.
+STAGED_STATE = T.StructType([*STAGED_BARS.fields, PRICE_LOADS["loaded_at"], PRICE_LOADS["load_id"]])
+INDICATORS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("trade_date", T.DateType()),
+        *(T.StructField(f"{c}_price", PRICE) for c in ("close", "prev_close")),
+        *(T.StructField(c, T.DoubleType()) for c in ("daily_return", "ma_7", "ma_30", "vol_30", "rsi_14")),
+    ]
+)
+
 SCHEMAS = {
     "price_loads": PRICE_LOADS,
     "load_runs": LOAD_RUNS,

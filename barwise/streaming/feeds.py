@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import history, indicators, ingest, staging
+from barwise.operators import history, ingest, staging
 from barwise.plans import incremental
 from barwise.sources import store, tables
 
@@ -77,7 +77,7 @@ def stream_landed_csv(
         key = batch_key(batch, batch_id)
         # The parsed table marks a file as done, so it comes last: a stop in between repeats the file.
         store.write_batch_once(
-            parsed.where(F.col("status") == "rejected").select("file_id", "line_no", F.col("text").alias("line")),
+            parsed.where(F.col("status") == "rejected").select("file_id", "file_name", "line_no", "line"),
             f"{out_root}/quarantine",
             key,
         )
@@ -116,28 +116,13 @@ def stream_fact_indicators(
 ) -> None:
     """Keep the indicator table current as landed bars stream in.
 
-    The staged state (winner per key with its delivery) is merged with each
-    batch; only rows that changed are recomputed, from 29 rows before the
-    earliest change of each touched symbol. The indicators are written
-    before the state, both tagged with the batch id: if the job stops
-    between the two writes, the replayed batch finds the old state, derives
-    the same changes and rewrites the same indicator rows; once the state
-    carries the batch id, a replay does nothing.
+    Each batch is merged into the staged state, and only what it changes is
+    recomputed and written; see `incremental.update_indicators`, which also
+    makes a replayed batch harmless.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = store.read_current(spark, f"{root}/state")
-        if state is not None and store.current_meta(spark, f"{root}/state") == batch_key(batch, batch_id):
-            return
-        if state is None:
-            new_state = incremental.stage_state(batch)
-            ind = indicators.fact_indicators(new_state.select(*staging.STAGED_COLUMNS))
-        else:
-            new_state, changed = incremental.merge_state(state, batch)
-            old = store.read_current(spark, f"{root}/indicators")
-            ind = incremental.refresh_indicators(old, new_state.select(*staging.STAGED_COLUMNS), changed)
-        store.replace_table(ind, f"{root}/indicators", allow_empty=True, meta=batch_key(batch, batch_id))
-        store.replace_table(new_state, f"{root}/state", allow_empty=True, meta=batch_key(batch, batch_id))
+        incremental.update_indicators(spark, batch, f"{root}/state", f"{root}/indicators", batch_key(batch, batch_id))
 
     stream = _reader(spark, tables.PRICE_LOADS, max_files).parquet(landing)
     _run(stream.writeStream.foreachBatch(apply), checkpoint, max_files)

@@ -107,3 +107,22 @@ def test_parts_of_a_load_give_the_history_of_the_whole_load(spark):
     with pytest.raises(history.HistoryError):
         incremental.apply_load_parts(spark, spark.createDataFrame([row(5, 2, "D", 1)], schema), root, "late")
     assert store.read_current(spark, root).where("symbol = 'D'").isEmpty()
+
+
+def test_a_batch_rewrites_open_versions_only(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "CLOSED_FOLDERS", 3)
+    root, rows = store.new_folder(spark, "open"), _built_batches(11)
+    closed: list[str] = []
+    for instant in sorted({r[4] for r in rows}):
+        own = spark.createDataFrame([r for r in rows if r[4] == instant], SCHEMA)
+        got = incremental.apply_to_history(spark, own, root)
+        now = [f for f in store.current_folders(spark, root) if f.endswith(incremental.CLOSED)]
+        assert set(closed) <= set(now) or len(closed) >= 3 and len(now) == 1
+        closed = now
+    assert sorted(tuple(r) for r in got.select("symbol", "trade_date", "close_price", "volume", "valid_from", "valid_to").collect()) == replay(rows)
+    folders = store.current_folders(spark, root)
+    incremental.apply_to_history(spark, own, root)
+    assert store.current_folders(spark, root) == folders
+    with pytest.raises(history.HistoryError):
+        incremental.apply_to_history(spark, spark.createDataFrame([r for r in rows if r[4] < instant], SCHEMA), root)
+    assert store.current_folders(spark, root) == folders

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from barwise.operators import indicators, staging
@@ -117,3 +119,38 @@ def test_history_of_all_run_days_equals_one_job_per_day(spark, sf_small):
     drift = incremental.forecast_drift(spark, sf_small).collect()
     got = [(r["series"], r["ts"], r["valid_from"].date(), r["forecast"], r["previous_forecast"], r["upper_bound"]) for r in drift]
     assert_same_rows(got, drifted, key_cols=3)
+
+
+def test_untouched_buckets_keep_their_files(spark):
+    rows = _raw_loads(5)
+    root = store.new_folder(spark, "buckets")
+    update = lambda own: incremental.update_indicators(spark, spark.createDataFrame(own, RAW), f"{root}/state", f"{root}/indicators")
+    update([r for r in rows if r[0] < 6])
+    before = {name: set(store.current_folders(spark, f"{root}/{name}")) for name in ("state", "indicators")}
+    assert all(len(folders) == 3 for folders in before.values())
+    last = [r for r in rows if r[0] == 6 and r[1] == "AAA"]
+    update(last)
+    for name, folders in before.items():
+        assert len(folders & set(store.current_folders(spark, f"{root}/{name}"))) == 2
+    expected = indicators.fact_indicators(staging.stage(spark.createDataFrame([r for r in rows if r[0] < 6] + last, RAW)))
+    assert_same_rows(_rows(incremental.read_indicators(spark, f"{root}/indicators")), _rows(expected), key_cols=2)
+    # The same rows again change no indicator, so none of their files is written anew.
+    kept = store.current_folders(spark, f"{root}/indicators")
+    update(last)
+    assert store.current_folders(spark, f"{root}/indicators") == kept
+
+
+def test_a_failed_refresh_leaves_the_old_tables(spark, monkeypatch):
+    rows = _raw_loads(9)
+    root = store.new_folder(spark, "failed")
+    update = lambda load: incremental.update_indicators(spark, spark.createDataFrame([r for r in rows if r[0] == load], RAW), f"{root}/state", f"{root}/indicators")
+    update(1)
+    before = _rows(incremental.read_indicators(spark, f"{root}/indicators").orderBy("symbol", "trade_date"))
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(incremental, "refresh_indicators", fail)
+    with pytest.raises(OSError):
+        update(2)
+    assert _rows(incremental.read_indicators(spark, f"{root}/indicators").orderBy("symbol", "trade_date")) == before

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barwise.operators import history
 from barwise.plans import incremental
 from barwise.sources import store, tables
 from tests.test_incremental import RAW, _raw_loads
@@ -73,6 +74,22 @@ def test_backfill_resumes_after_the_last_finished_day(spark, sf_small):
     rest = incremental.backfill(spark, sf_small, root, start, end)
     assert {r["as_of"] for r in rest.collect()} == {start + dt.timedelta(days=1), end}
     assert incremental.completed_days(spark, root) == {(start + dt.timedelta(days=k)).isoformat() for k in range(3)}
+    # Days already passed can't be run any more: their snapshot and forecasts would be out of order.
+    folders = {name: store.current_folders(spark, f"{root}/{name}") for name in ("staged", "forecast_history")}
+    with pytest.raises(history.HistoryError):
+        incremental.daily_run_job(spark, sf_small, root, start - dt.timedelta(days=1))
+    assert folders == {name: store.current_folders(spark, f"{root}/{name}") for name in folders}
+
+
+def test_recording_a_forecast_run_twice_adds_nothing(spark):
+    schema = "as_of date, series string, ts timestamp_ntz, forecast double, lower_bound double, upper_bound double"
+    run = lambda day, value: spark.createDataFrame([(dt.date(2024, 1, day), "A", dt.datetime(2024, 2, 1), value, 0.0, 9.0)], schema)
+    root = store.new_folder(spark, "forecasts")
+    incremental.record_forecast_runs(spark, run(2, 1.0), root)
+    once = _sorted(incremental.record_forecast_runs(spark, run(3, 2.0), root))
+    assert _sorted(incremental.record_forecast_runs(spark, run(3, 2.0), root)) == once and len(once) == 2
+    with pytest.raises(history.HistoryError):
+        incremental.record_forecast_runs(spark, run(2, 5.0), root)
 
 
 def test_training_job_stores_metrics_and_skipped_series(spark, sf_small):

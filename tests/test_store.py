@@ -1,6 +1,7 @@
 """Published tables: all-or-nothing replace, append-once parts, exactly-once batches."""
 
 import pytest
+from pyspark.sql import types as T
 
 from barwise.sources import store
 
@@ -27,23 +28,28 @@ def test_replace_keeps_previous_version_on_rejection(spark):
     assert store.current_meta(spark, root) == "mark"
 
 
-def test_append_parts_adds_each_part_once(spark):
+LOADS = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("x", T.IntegerType())])
+
+
+def test_append_adds_each_part_once(spark):
     root = store.new_folder(spark, "append")
-    schema = "load_id bigint, x int"
-    first = spark.createDataFrame([(1, 10), (1, 11), (2, 20)], schema)
-    assert sorted(store.append_parts(first, root, "load_id", lambda v: f"load-{v}")) == ["load-1", "load-2"]
-    assert store.append_parts(first, root, "load_id", lambda v: f"load-{v}") == []
+    assert store.read_appended(spark, root, LOADS, "load_id").count() == 0
+    first = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 5)], LOADS)
+    assert store.append_new(first, root, "load_id") == 2
+    assert store.append_new(first, root, "load_id") == 0
     # Load 2 again with a changed row, and a new load 3: only load 3 is added.
-    second = spark.createDataFrame([(2, 99), (3, 30)], schema)
-    assert store.append_parts(second, root, "load_id", lambda v: f"load-{v}") == ["load-3"]
-    got = _rows(store.read_appended(spark, root, schema))
-    assert got == [(1, 10), (1, 11), (2, 20), (3, 30)]
+    assert store.append_new(spark.createDataFrame([(2, 99), (3, 30)], LOADS), root, "load_id") == 1
+    assert _rows(store.read_appended(spark, root, LOADS, "load_id")) == [(1, 10), (1, 11), (2, 20), (3, 30)]
 
 
-def test_unfinished_manifest_is_ignored(spark):
+def test_rows_of_a_stopped_append_are_not_seen(spark):
     root = store.new_folder(spark, "append")
-    store.write_text(spark, f"{root}/_parts/.f-unfinished-abc", "load-7")
-    assert store.committed_parts(spark, root) == set()
+    store.append_new(spark.createDataFrame([(1, 10)], LOADS), root, "load_id")
+    # The rows of load 7 were written, but the job stopped before it noted the load as done.
+    spark.createDataFrame([(7, 1)], LOADS).write.parquet(f"{root}/rows/batch=stopped")
+    assert _rows(store.read_appended(spark, root, LOADS, "load_id")) == [(1, 10)]
+    assert store.append_new(spark.createDataFrame([(7, 2)], LOADS), root, "load_id") == 1
+    assert _rows(store.read_appended(spark, root, LOADS, "load_id")) == [(1, 10), (7, 2)]
 
 
 def test_write_batch_once(spark):
@@ -52,7 +58,7 @@ def test_write_batch_once(spark):
     assert store.write_batch_once(df, root, "batch-0")
     assert not store.write_batch_once(df, root, "batch-0")
     assert store.write_batch_once(df, root, "batch-1")
-    assert _rows(store.read_batches(spark, root, "a int")) == [(1,), (1,)]
+    assert _rows(store.read_batches(spark, root, df.schema)) == [(1,), (1,)]
 
 
 class _Conf:
@@ -61,8 +67,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.folder = None
+    def __init__(self, master):
+        self.folder, self.master = None, master
 
     def getCheckpointDir(self):
         return self.folder
@@ -72,9 +78,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self):
+    def __init__(self, master="local[2]"):
         self.conf = _Conf()
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_work_dir_without_a_configured_folder_is_stable():
@@ -84,6 +90,11 @@ def test_work_dir_without_a_configured_folder_is_stable():
     assert store.work_dir(session) == first
 
 
+def test_a_cluster_session_needs_a_shared_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        store.work_dir(_Session("spark://host:7077"))
+
+
 def test_work_dir_uses_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert store.work_dir(spark) == configured.rstrip("/")

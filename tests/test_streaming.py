@@ -42,7 +42,7 @@ def test_stream_fact_indicators_resumes_and_matches_batch(spark, tmp_path):
     assert_same_rows([tuple(r) for r in again.collect()], exp_rows, key_cols=2)
 
 
-def test_stream_fact_indicators_survives_a_stop_between_its_writes(spark, tmp_path):
+def test_stream_fact_indicators_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     from barwise.plans import incremental
 
     rows = [r for r in _raw_loads(8) if r[0] <= 4]
@@ -53,12 +53,12 @@ def test_stream_fact_indicators_survives_a_stop_between_its_writes(spark, tmp_pa
     start = int(time.time()) - 10_000
     _land(spark, [r for r in rows if r[0] <= 3], landing, start)
     feeds.stream_fact_indicators(spark, landing, root, checkpoint, max_files=1)  # batches 0, 1, 2
-    # Batch 3 wrote its indicators and stopped before writing the state.
-    state = store.read_current(spark, f"{root}/state")
-    new_state, changed = incremental.merge_state(state, spark.createDataFrame([r for r in rows if r[0] == 4], RAW))
-    old = store.read_current(spark, f"{root}/indicators")
-    ahead = incremental.refresh_indicators(old, new_state.select(*staging.STAGED_COLUMNS), changed)
-    store.replace_table(ahead, f"{root}/indicators", allow_empty=True, meta="3")
+    # Batch 3 published its indicators and stopped before publishing the state.
+    published = store.commit
+    monkeypatch.setattr(store, "commit", lambda spark, root, *rest: published(spark, root, *rest) if root.endswith("indicators") else None)
+    incremental.update_indicators(spark, spark.createDataFrame([r for r in rows if r[0] == 4], RAW), f"{root}/state", f"{root}/indicators", "3")
+    monkeypatch.undo()
+    assert store.current_meta(spark, f"{root}/indicators") == "3"
     # Restarted, the stream runs batch 3 again over the same file.
     _land(spark, [r for r in rows if r[0] == 4], landing, start)
     feeds.stream_fact_indicators(spark, landing, root, checkpoint, max_files=1)
