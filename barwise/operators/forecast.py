@@ -206,6 +206,36 @@ def forecast_metrics(series_df: DataFrame, horizon: int = 7, level: float = 0.95
     return holdout_metrics(pairs).select("series", "mae", "mse", "mape", "smape", "coverage")
 
 
+def run_forecasts(bars: DataFrame, horizon: int = 7, level: float = 0.95) -> DataFrame:
+    """Forecast every series of every load from that load alone: load_id, series, h, ts, forecast and the bounds.
+
+    `bars` has one staged bar per load, symbol and day.
+    """
+    series = bars.select("load_id", F.col("symbol").alias("series"), midnight_ntz("trade_date").alias("ts"), F.col("close_price").cast("double").alias("value"))
+    keys = ("load_id", "series")
+    return predict(fit_drift(series, keys), horizon, level, "day", keys)
+
+
+def score_runs(runs: DataFrame, forecasts: DataFrame, staged: DataFrame) -> DataFrame:
+    """How each run's forecasts did against the closes that are known by now.
+
+    Returns load_id, run_date, series (symbols forecast), scored (forecasts whose day has a bar), mape and
+    coverage (fractions, NULL without anything to average); one row per run, also for one without forecasts.
+    """
+    actual = staged.select(F.col("symbol").alias("series"), F.col("trade_date").cast("timestamp_ntz").alias("ts"), F.col("close_price").cast("double").alias("actual"))
+    a = F.col("actual")
+    slack = 1e-9 * (1 + F.abs(a))
+    inside = (F.col("lower_bound") - slack <= a) & (a <= F.col("upper_bound") + slack)
+    scores = forecasts.join(actual, ["series", "ts"], "left").groupBy("load_id").agg(
+        F.count_if(F.col("h") == 1).alias("series"),
+        F.count("actual").alias("scored"),
+        F.avg(F.when(a != 0, F.abs(F.col("forecast") - a) / F.abs(a))).alias("mape"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return runs.select("load_id", "run_date").join(scores, "load_id", "left").select("load_id", "run_date", count("series"), count("scored"), "mape", "coverage")
+
+
 def backtest(series_df: DataFrame, origins: int = 4, horizon: int = 7, level: float = 0.95) -> DataFrame:
     """Rolling-origin backtest: MAE and coverage per series and origin."""
     pairs = holdout_pairs(series_df, origins, horizon, level)

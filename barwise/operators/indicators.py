@@ -53,6 +53,11 @@ def with_gain_loss(staged: DataFrame, w=None) -> DataFrame:
     return out.withColumn("gain", gain).withColumn("loss", loss)
 
 
+def daily_return(prev: Column) -> Column:
+    """Change of the close from the one before, as a fraction of it; NULL if that is missing or 0."""
+    return F.when(prev != 0, F.try_divide((F.col("close_price") - prev).cast("double"), prev.cast("double")))
+
+
 def gain_loss(staged: DataFrame, rsi_rows: int = 14) -> DataFrame:
     """Gain, loss and their trailing means: the inputs of the RSI."""
     w = series_window()
@@ -92,8 +97,6 @@ def fact_indicators(
     w = Window.partitionBy(*by, "symbol").orderBy("trade_date")
     gl = with_gain_loss(staged.select(*by, "symbol", "trade_date", "close_price"), w)
     prev = F.col("prev_close_price")
-    diff = (F.col("close_price") - prev).cast("double")
-    daily_return = F.when(prev != 0, F.try_divide(diff, prev.cast("double")))
     long_frame = w.rowsBetween(-(long_rows - 1), Window.currentRow)
     rsi_frame = w.rowsBetween(-(rsi_rows - 1), Window.currentRow)
     g = F.sum("gain").over(rsi_frame)
@@ -105,7 +108,7 @@ def fact_indicators(
         "trade_date",
         "close_price",
         "prev_close_price",
-        daily_return.alias("daily_return"),
+        daily_return(prev).alias("daily_return"),
         trailing_mean("close_price", short_rows, w).alias(f"ma_{short_rows}"),
         trailing_mean("close_price", long_rows, w).alias(f"ma_{long_rows}"),
         F.stddev_samp(F.col("close_price").cast("double")).over(long_frame).alias(f"vol_{long_rows}"),

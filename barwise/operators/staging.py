@@ -46,18 +46,16 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
 
 
-def normalize(raw: DataFrame) -> DataFrame:
+def normalize(raw: DataFrame, delivery: tuple[str, ...] = ("load_id", "loaded_at")) -> DataFrame:
     """Typed staged columns for every landed row; repeats are kept.
 
     The symbol is upper-cased but not trimmed, so 'ABC ' stays a separate
     symbol. Prices become decimal(18,6) and volume decimal(38,0), both rounded
-    half up; NULL and NaN become NULL. `load_id` and `loaded_at` pass through
-    when present.
+    half up; NULL and NaN become NULL. The `delivery` columns pass through
+    when present, the last one at the end.
     """
-    passthrough = [c for c in ("load_id",) if c in raw.columns]
-    tail = [c for c in ("loaded_at",) if c in raw.columns]
     return raw.select(
-        *passthrough,
+        *[c for c in delivery[:-1] if c in raw.columns],
         F.upper("symbol").alias("symbol"),
         F.col("date").cast("date").alias("trade_date"),
         to_price("open").alias("open_price"),
@@ -65,7 +63,7 @@ def normalize(raw: DataFrame) -> DataFrame:
         to_price("min").alias("low_price"),
         to_price("close").alias("close_price"),
         to_volume("volume").alias("volume"),
-        *tail,
+        *[c for c in delivery[-1:] if c in raw.columns],
     )
 
 

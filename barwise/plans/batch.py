@@ -259,8 +259,7 @@ def resample_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exchange_calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
-    holidays = spark.read.schema("exchange string, date date, name string").parquet(f"{base}/exchange_holidays.parquet")
-    return reports.exchange_calendar_gaps(staged_bars(spark, base), tables.tickers(spark, base), holidays)
+    return reports.exchange_calendar_gaps(staged_bars(spark, base), tables.tickers(spark, base), tables.exchange_holidays(spark, base))
 
 
 def save_model(spark: SparkSession, model: DataFrame, models_root: str, name: str) -> str:

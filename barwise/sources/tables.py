@@ -85,11 +85,25 @@ INDICATORS = T.StructType(
     ]
 )
 
+RUN_FORECASTS = T.StructType(
+    [
+        T.StructField("load_id", T.LongType()),
+        T.StructField("series", T.StringType()),
+        T.StructField("h", T.IntegerType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        *(T.StructField(c, T.DoubleType()) for c in ("forecast", "lower_bound", "upper_bound")),
+    ]
+)
+EXCHANGE_HOLIDAYS = T.StructType(
+    [T.StructField("exchange", T.StringType()), T.StructField("date", T.DateType()), T.StructField("name", T.StringType())]
+)
+
 SCHEMAS = {
     "price_loads": PRICE_LOADS,
     "load_runs": LOAD_RUNS,
     "tickers": TICKERS,
     "landed_lines": LANDED_LINES,
+    "exchange_holidays": EXCHANGE_HOLIDAYS,
 }
 
 
@@ -127,3 +141,7 @@ def wide_bars(spark: SparkSession, base: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_lines")
+
+
+def exchange_holidays(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "exchange_holidays")
