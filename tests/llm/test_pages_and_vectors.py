@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -74,6 +75,36 @@ def test_templates_of_a_small_section_go_from_a_large_host(spark):
     assert found == {i: f"Own {i} {'red' if i < 6 else i}" for i in range(100)}
 
 
+@pytest.mark.parametrize("size", [20, 100])
+def test_repeated_sentences_are_no_templates_on_small_or_large_hosts(spark, size):
+    # A made-up forum: six threads share an answer and a heading, and every page has the site's own parts.
+    site = "<div><a href='/'>Forum</a> <a href='/new'>New</a></div><div>Be kind to others</div>{}<div>All times are local</div><footer>Contact</footer>"
+    answer = lambda i: "<h2>Solved</h2><div class='post'><p>Yes, that works.</p></div>" if i < 6 else f"<div class='post'><p>Try {i}</p></div>"
+    rows = [(i, f"https://forum.example/{i}", site.format(f"<div class='post'><p>Question {i}</p></div>{answer(i)}"), "x") for i in range(size)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: f"Question {i} " + ("Solved Yes, that works." if i < 6 else f"Try {i}") for i in range(size)}
+
+
+def test_names_that_hold_a_label_keep_article_text():
+    read = lambda source: main_text(parse(source), set())
+    own = "<p class='share-price'>Price</p><section id='related-work'>Work</section><div class='ad-hoc networks'>Nets</div>"
+    assert read(f"<article>{own}<div class='share-buttons'>Share</div><div class='post-comments'>First!</div><div class='x ad'>Buy</div></article>") == "Price Work Nets"
+    assert read("<p class='share-price'>Price</p><p class='ad'>Buy</p>") == "Price"
+
+
+BROKEN = ["<a ", "<a b=\"", "<a b='x\" ", "<b>", "<nav>", "<div>x", "</p><b>", "<!", "<script ", "<form><nav>", "<ul><li>x", "<article>", "<!--", "<p><table><b><h2>x</h2>"]
+
+
+@pytest.mark.parametrize("part", BROKEN)
+def test_broken_pages_take_time_in_line_with_their_length(part):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        main_text(parse(part * times), set())
+        return time.process_time() - start
+
+    assert seconds(40_000) < 0.2 + 8 * max(seconds(10_000), seconds(10_000))
+
+
 @pytest.mark.parametrize(
     "frame",
     [
