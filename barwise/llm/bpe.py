@@ -61,11 +61,14 @@ class WordBpe:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def pieces(self, text: str) -> list[str]:
-        """The text between blanks and line ends, where no word spans a border; special tokens stand alone."""
+        """The text between blanks and line ends, where no word spans a border; special tokens follow a line end.
+
+        No other piece holds one, so text that only becomes a special string in lower case stays text.
+        """
         if self.special is None or not self.special.search(text):
             return self.normal(text).replace("\n", " ").split(" ")
         parts = self.special.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.normal(part).replace("\n", " ").split(" "))]
+        return [w for i, part in enumerate(parts) for w in (["\n" + part] if i % 2 else self.normal(part).replace("\n", " ").split(" "))]
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each word until no listed pair is left; words come back in order."""
@@ -102,7 +105,7 @@ class WordBpe:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces that are new to the store."""
-        found = [[w] if w.isalpha() or w in self._special_ids else self.pattern.findall(w) for w in pieces]
+        found = [[w] if w.isalpha() or w[:1] == "\n" else self.pattern.findall(w) for w in pieces]
         words = [w for some in found for w in some]
         raw = [w.encode() for w in words]
         size = np.array([len(w) for w in raw], np.int64)
@@ -113,8 +116,8 @@ class WordBpe:
         ids, word = self.merge(symbols, np.repeat(np.arange(len(words)), size))
         count = np.bincount(word, minlength=len(words))
         first = np.cumsum(count) - count
-        for i in [i for i, w in enumerate(words) if w in self._special_ids]:
-            ids[first[i]] = self._special_ids[words[i]]
+        for i in [i for i, w in enumerate(words) if w[0] == "\n"]:
+            ids[first[i]] = self._special_ids[words[i][1:]]
             ids[first[i] + 1 : first[i] + count[i]] = -1
             count[i] = 1
         ids = ids[ids >= 0]

@@ -16,6 +16,7 @@ from barwise.llm.tokens import count_tokens, decode_ids, encode_texts, round_tri
 # Texts made up for the tests, with special strings, odd blanks, contractions, runs and rare scripts.
 TEXTS = [
     None, "", " ", "\n \t", "Plain words, and more words.", "<|endoftext|> hi<|startoftext|>THE", "<|endoftext|>" * 3,
+    "<|ENDOFTEXT|>", "<|EndOfText|> in plain text <|endoftext|><|STARTOFTEXT|>",
     "'s'll''re  it's don't 'T ''''s .'s a's 1's", "²½Ⅷ٣ 2027 x\x1cy\x85z q​w ﻿", "a" * 60 + " aaaa " + "#" * 5000,
     "ab" * 3000, "é é İstanbul ß ΟΔΟΣ Σ", "東京 タワー 🙂🙂👩‍👩", "\x1c\x1d\x1e\x1f\x0b\x00  　᠎", "word " * 3000,
 ]
