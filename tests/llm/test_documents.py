@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barwise.llm.components import components, forest
@@ -179,7 +180,9 @@ def test_one_near_copy_stays_whatever_the_ids(spark):
 
 def test_pipeline_keeps_clean_documents_once(spark, corpus, tmp_path):
     docs, labels = corpus
-    copies = docs.where("doc_id BETWEEN 1 AND 4").selectExpr("doc_id + 1000 AS doc_id", "text", "lang", "source", "n_chars")
+    # Columns named as those that the stages add.
+    docs = docs.selectExpr("*", "'x' AS score", "1 AS lang_pred", "7 AS row", "doc_id AS document")
+    copies = docs.where("doc_id BETWEEN 1 AND 4").withColumn("doc_id", F.col("doc_id") + 1000)
     docs.union(copies).write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
