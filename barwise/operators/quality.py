@@ -7,7 +7,7 @@ and returns either failing rows or a count. A summary row is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import MAX_SYMBOL_LENGTH, is_missing
@@ -125,16 +125,9 @@ def check_not_null(raw: DataFrame, staged: DataFrame, indicators: DataFrame) ->
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-def not_accepted(df: DataFrame, accepted: DataFrame, column: str = "symbol", accepted_column: str = "symbol") -> DataFrame:
-    """Rows whose non-NULL value is not among the accepted values (exact match)."""
-    values = accepted.select(F.col(accepted_column).alias(column)).where(F.col(column).isNotNull())
-    return df.where(F.col(column).isNotNull()).join(values, column, "left_anti")
-
-
 def check_accepted_values(indicators: DataFrame, tickers: DataFrame) -> DataFrame:
     """Indicator symbols outside the symbol master, with their row counts."""
-    bad = not_accepted(indicators.select("symbol"), tickers)
-    return bad.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+    return orphans(indicators.select("symbol"), "symbol", tickers, "symbol")
 
 
 def check_unique(raw: DataFrame) -> DataFrame:
@@ -176,15 +169,29 @@ def _summary(relation: str, test: str, columns: str, failures: Column) -> list[C
     ]
 
 
+def count_nulls(df: DataFrame, relation: str) -> tuple[DataFrame, Observation]:
+    """The same rows, whose not-null tests are counted while an action reads them."""
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for r, c in NOT_NULL_TESTS if r == relation]), seen
+
+
+def counted_nulls(spark: SparkSession, seen: dict[str, Observation]) -> DataFrame:
+    """What `check_not_null` returns, from counts that were taken while the relations were written."""
+    rows = [(r, c, seen[r].get[c], seen[r].get[c] == 0) for r, c in NOT_NULL_TESTS]
+    return spark.createDataFrame(rows, "relation string, column string, failures bigint, passed boolean")
+
+
 def check_suite(
-    raw: DataFrame, staged: DataFrame, indicators: DataFrame, tickers: DataFrame, runs: DataFrame
+    raw: DataFrame, staged: DataFrame, indicators: DataFrame, tickers: DataFrame, runs: DataFrame, nulls: DataFrame | None = None
 ) -> DataFrame:
-    """Every data test, one summary row each, in a fixed order."""
-    nn = check_not_null(raw, staged, indicators).select(
-        "relation", F.lit("not_null").alias("test"), F.col("column").alias("columns"), "failures"
-    )
-    accepted = not_accepted(indicators.select("symbol"), tickers).agg(
-        *_summary("fact_indicators", "accepted_values", "symbol", F.count(F.lit(1)))
+    """Every data test, one summary row each, in a fixed order.
+
+    `nulls` are the not-null tests if they were counted before; else they are counted here.
+    """
+    nulls = check_not_null(raw, staged, indicators) if nulls is None else nulls
+    nn = nulls.select("relation", F.lit("not_null").alias("test"), F.col("column").alias("columns"), "failures")
+    accepted = check_accepted_values(indicators, tickers).agg(
+        *_summary("fact_indicators", "accepted_values", "symbol", F.coalesce(F.sum("rows"), F.lit(0)))
     )
     unique = (
         staged.groupBy("symbol", "trade_date")

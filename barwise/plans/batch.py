@@ -283,10 +283,14 @@ def forecast_saved_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def learned_return_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Train the shared return model, save it, and forecast every long series."""
-    folder = store.new_folder(spark, "learned_model")
-    out = learned.train_and_forecast(spark, training_series(spark, base), folder, HORIZON, LEVEL)
-    return out.select(*fc.FORECAST_COLUMNS)
+    """Train the shared return model, save it, and forecast every long series.
+
+    The errors that it and the drift model make on held-out rows are stored beside it.
+    """
+    folder, series = store.new_folder(spark, "learned_model"), training_series(spark, base)
+    errors = learned.holdout_comparison(spark, series, f"{folder}/holdout", HORIZON, LEVEL)
+    store.replace_table(errors, f"{folder}/metrics", allow_empty=True)
+    return learned.train_and_forecast(spark, series, f"{folder}/model", HORIZON, LEVEL).select(*fc.FORECAST_COLUMNS)
 
 
 def learned_forecast_metrics(spark: SparkSession, base: str) -> DataFrame:

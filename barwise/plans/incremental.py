@@ -282,10 +282,11 @@ def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: s
 
 
 def test_and_snapshot(
-    spark: SparkSession, raw: DataFrame, staged: DataFrame, ind: DataFrame, tickers: DataFrame, runs: DataFrame, history_root: str, run_ts: datetime, run_id: int
+    spark: SparkSession, raw: DataFrame, staged: DataFrame, ind: DataFrame, tickers: DataFrame, runs: DataFrame, history_root: str, run_ts: datetime, run_id: int,
+    nulls: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Run the data tests, and take the snapshot only if all pass; returns their summary and whether it was taken."""
-    rows = quality.check_suite(raw, staged, ind, tickers, runs).collect()
+    rows = quality.check_suite(raw, staged, ind, tickers, runs, nulls).collect()
     passed = all(r["passed"] for r in rows)
     if passed:
         stamp = (F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(run_id).cast("bigint").alias("load_id"))
@@ -299,14 +300,19 @@ def transform_test_snapshot_job(
     """Stage, publish indicators, test, and snapshot only if all tests pass.
 
     Returns the test summary rows and whether the snapshot was taken. The staged bars, as the view
-    `stg_prices`, and the indicator table are published even when tests fail. Bars are staged once.
+    `stg_prices`, and the indicator table are published even when tests fail. Bars are staged once, and missing
+    values are counted while the tables are written.
     """
-    staged = spark.read.parquet(store.replace_table(staging.stage(raw), f"{out_root}/staged", allow_empty=True))
+    seen = {}
+    landed, seen["price_loads"] = quality.count_nulls(raw, "price_loads")
+    rows, seen["stg_prices"] = quality.count_nulls(staging.stage(landed), "stg_prices")
+    staged = spark.read.parquet(store.replace_table(rows, f"{out_root}/staged", allow_empty=True))
     store.publish_view(staged, "stg_prices")
-    ind = spark.read.parquet(
-        store.replace_table(indicators.fact_indicators(staged), f"{out_root}/fact_indicators", allow_empty=True)
-    )
-    return test_and_snapshot(spark, raw, staged, ind, tickers, runs, f"{out_root}/bar_history", run_ts, run_id)
+    rows, seen["fact_indicators"] = quality.count_nulls(indicators.fact_indicators(staged), "fact_indicators")
+    ind = spark.read.parquet(store.replace_table(rows, f"{out_root}/fact_indicators", allow_empty=True))
+    # Spark cuts a plan short once it finds no rows, and with it the counts.
+    nulls = None if staged.isEmpty() else quality.counted_nulls(spark, seen)
+    return test_and_snapshot(spark, raw, staged, ind, tickers, runs, f"{out_root}/bar_history", run_ts, run_id, nulls)
 
 
 def transform_test_snapshot(spark: SparkSession, base: str) -> DataFrame:
