@@ -7,6 +7,8 @@ out again. Everything here runs on Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,28 +51,33 @@ def reply_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     ids = messages.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
     linked = messages.join(ids, ["tree", "parent"], "left")
     start = linked.select("tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), F.coalesce("score", F.lit(0.0)).cast("double").alias("sum"), F.lit(1).cast("long").alias("count"))
-    levels = [written(start, "replies")]
-    most = None
-    while levels[-1].where("up IS NOT NULL").take(1):
-        most = most or levels[0].count()
-        if 1 << len(levels) > 2 * most:  # only circles are left
+    state, levels, done = written(start, "replies"), [], []
+    most = state.count()
+    while True:
+        open_ = state.where("up IS NOT NULL")
+        levels.append(open_.select("tree", "message", "up"))
+        if 1 << len(levels) > 2 * most or not open_.take(1):  # at the end only circles are open
+            done.append(state)
             break
-        above = levels[-1].select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("sum").alias("more"), F.col("count").alias("steps"))
-        further = levels[-1].join(above, ["tree", "up"], "left")
-        levels.append(written(further.select("tree", "message", F.col("next").alias("up"), (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"), (F.col("count") + F.coalesce("steps", F.lit(0))).alias("count")), "replies"))
-
-    answered = levels[0].where("up IS NOT NULL").select("tree", F.col("up").alias("message")).distinct()
-    leaves = levels[-1].where("up IS NULL").join(answered, ["tree", "message"], "left_anti").select("tree", F.col("message").alias("leaf"), (F.col("sum") / F.col("count")).alias("score"))
+        # Trees whose messages have all reached their first one are not looked at again.
+        trees = open_.select("tree").distinct()
+        done.append(state.join(trees, "tree", "left_anti"))
+        going = state.join(trees, "tree", "left_semi")
+        above = going.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("sum").alias("more"), F.col("count").alias("steps"))
+        further = going.join(above, ["tree", "up"], "left")
+        state = written(further.select("tree", "message", F.col("next").alias("up"), (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"), (F.col("count") + F.coalesce("steps", F.lit(0))).alias("count")), "replies")
+
+    answered = levels[0].select("tree", F.col("up").alias("message")).distinct()
+    leaves = reduce(DataFrame.union, done).where("up IS NULL").join(answered, ["tree", "message"], "left_anti").select("tree", F.col("message").alias("leaf"), (F.col("sum") / F.col("count")).alias("score"))
     ranked = leaves.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")))
     if best is not None:
         ranked = ranked.where(F.col("rank") <= best)
     paths = ranked.select("tree", "leaf", "rank", "score", F.col("leaf").alias("message"), F.lit(0).cast("long").alias("height"))
     # Heights that are multiples of 8, say, give those of 4, then of 2 and of 1.
     for level in reversed(range(len(levels) - 1)):
-        up = levels[level].where("up IS NOT NULL").select("tree", "message", "up")
         above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("message"), (F.col("height") + (1 << level)).alias("height")))
         both = F.explode(F.array_compact(F.array(F.struct("message", "height"), above))).alias("own")
-        paths = paths.join(up, ["tree", "message"], "left").select("tree", "leaf", "rank", "score", both).select("tree", "leaf", "rank", "score", "own.*")
+        paths = paths.join(levels[level], ["tree", "message"], "left").select("tree", "leaf", "rank", "score", both).select("tree", "leaf", "rank", "score", "own.*")
     return paths
 
 
