@@ -112,11 +112,12 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     numbers = F.expr("transform(embedding, x -> floor(64 * double(x)) + 1000000)")
     vectors = table(spark, folder, "embeddings").where(COMPLETE).select("vec_id", numbers.alias("embedding"))
     model = fit_whitening(vectors)
-    found = written(whiten(vectors, model), "whitened")
     count, total, share = (0, [], []) if model is None else (model.count, model.total.astype(int).tolist(), (model.spread / model.trace).tolist())
     apart = F.zip_with("embedding", F.lit(total).cast("array<bigint>"), lambda x, all_: x * count - all_)
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
-    rows = found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # Written before it is spread over rows, so that each vector's deviation is worked out once.
+    found = written(whiten(vectors.withColumn("deviation", deviation), model).drop("embedding"), "whitened")
+    rows = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return rows.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(F.lit(share).cast("array<double>"), "at").alias("explained"), F.lit(identity_error(found)).alias("identity_error"),
