@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 RAW_MEASURES = ("open", "close", "min", "max", "volume")
 MAX_SYMBOL_LENGTH = 5
 PRICE_TYPE = "decimal(18,6)"
+# Prices have six decimals, so this many times a price is a whole number.
+MICROS = 1_000_000
 VOLUME_TYPE = "decimal(38,0)"
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,3 +85,24 @@ def extract_completeness(runs: DataFrame, raw: DataFrame, tickers: DataFrame, ho
         "load_id", "symbol", F.col("expected").cast("bigint"), F.coalesce("delivered", F.lit(0)).cast("bigint").alias("delivered"),
         (F.col("expected") - F.coalesce("wanted", F.lit(0))).cast("bigint").alias("missing"),
     )
+
+
+def refill_dates(missing: list[date], days: int = DEFAULT_WINDOW_DAYS) -> list[date]:
+    """The fewest run dates whose windows of `days` before them cover all missing days, latest first."""
+    found: list[date] = []
+    for day in sorted(missing, reverse=True):
+        if not found or day < found[-1] - timedelta(days=days):
+            found.append(day + timedelta(days=1))
+    return found
+
+
+def gap_refill_plan(gaps: DataFrame, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Extract runs that fetch every missing bar again: run_date, symbol and the number of bars `missing`.
+
+    `gaps` is what `exchange_calendar_gaps` returns. The driver gets the distinct missing days, at most one per
+    day of the calendar.
+    """
+    missing = gaps.where("kind = 'missing'").select("symbol", "trade_date")
+    dates = F.array(*map(F.lit, refill_dates([r[0] for r in missing.select("trade_date").distinct().collect()], days))).cast("array<date>")
+    covers = F.filter(dates, lambda run: (F.date_sub(run, days) <= F.col("trade_date")) & (F.col("trade_date") < run))
+    return missing.groupBy(F.get(covers, F.lit(0)).alias("run_date"), "symbol").agg(F.count("*").alias("missing"))

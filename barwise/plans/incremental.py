@@ -161,6 +161,42 @@ def update_indicators(spark: SparkSession, batch: DataFrame, state_root: str, in
     store.commit(spark, state_root, states, name)
 
 
+def withdraw_loads(spark: SparkSession, raw: DataFrame, loads: DataFrame, state_root: str, indicator_root: str) -> DataFrame:
+    """Take loads back out of the staged state and the indicators; returns every bar that changed.
+
+    `raw` holds all landed rows, `loads` the load_ids to withdraw. Only bars that such a load supplied can
+    change: the best row of the other loads takes their place, if there is one. Only the buckets of their
+    symbols are written anew, and the old tables stay published until all is written. Returns symbol,
+    trade_date, change (`removed` or `restored`) and the close and volume before and after.
+    """
+    gone = loads.select("load_id").distinct()
+    state = store.read_folders(spark, state_root, store.current_folders(spark, state_root), tables.STAGED_STATE)
+    # Written, as the report is read after the state has moved on.
+    report_root = store.new_folder(spark, "withdrawn")
+    lost = spark.read.parquet(store.replace_table(state.join(gone, "load_id", "left_semi").select(*STATE_COLUMNS), f"{report_root}/lost", allow_empty=True))
+    keys = lost.select(*staging.KEY)
+    best = stage_state(raw.join(gone, "load_id", "left_anti")).join(keys, list(staging.KEY), "left_semi")
+    found = spark.read.parquet(store.replace_table(best, f"{report_root}/found", allow_empty=True))
+
+    new = found.select(*staging.KEY, F.struct(*staging.STAGED_COLUMNS).alias("new"))
+    both = lost.select(*staging.KEY, F.struct(*staging.STAGED_COLUMNS).alias("old")).join(new, list(staging.KEY), "left")
+    changed = both.where(F.col("new").isNull() | (F.col("new") != F.col("old")))
+    delivered, touched = store.touched_buckets(keys, "symbol"), store.touched_buckets(changed, "symbol")
+    if delivered:
+        own = state.where(store.bucket_of("symbol").isin(delivered))
+        kept = own.join(keys, list(staging.KEY), "left_anti").unionByName(found)
+        states = store.write_buckets(kept, state_root, delivered, "symbol")
+        staged = store.read_folders(spark, state_root, store.in_buckets(states, touched), tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
+        old = store.read_folders(spark, indicator_root, store.in_buckets(store.current_folders(spark, indicator_root), touched), tables.INDICATORS)
+        rows = store.write_buckets(refresh_indicators(old, staged, changed), indicator_root, touched, "symbol")
+        store.commit(spark, indicator_root, rows)
+        store.commit(spark, state_root, states)
+    return changed.select(
+        *staging.KEY, F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col("old.close_price").alias("old_close"), F.col("new.close_price").alias("new_close"), F.col("old.volume").alias("old_volume"), F.col("new.volume").alias("new_volume"),
+    )
+
+
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     """The staged bars that `update_indicators` keeps."""
     return store.read_folders(spark, root, store.current_folders(spark, root), tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwise.operators import deliveries, forecast, market
+from barwise.operators import deliveries, forecast, market, reports
 from barwise.operators.ingest import parse_landed_lines
 from barwise.operators.staging import KEY, STAGED_COLUMNS, VALUE_TIEBREAK, keep_one_per_key, normalize, stage, valid_rows
+from barwise.plans import incremental
 from barwise.sources import store, tables
 
+#: Start times of the extract runs whose deliveries were faulty.
+FAULTY_FROM, FAULTY_UNTIL = "2022-01-01 00:00:00+00:00", "2023-01-01 00:00:00+00:00"
+
 
 def staged_bars(spark: SparkSession, base: str) -> DataFrame:
     return stage(tables.price_loads(spark, base))
@@ -40,3 +45,29 @@ def extract_completeness(spark: SparkSession, base: str) -> DataFrame:
 
 def sector_performance(spark: SparkSession, base: str) -> DataFrame:
     return market.sector_performance(staged_bars(spark, base), tables.tickers(spark, base))
+
+
+def risk_report(spark: SparkSession, base: str) -> DataFrame:
+    return market.risk_report(staged_bars(spark, base))
+
+
+def crossover_trades(spark: SparkSession, base: str) -> DataFrame:
+    return market.crossover_trades(staged_bars(spark, base))
+
+
+def gap_refill_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The runs that would fetch all missing bars again; their ticker lists are written for the extract."""
+    gaps = reports.exchange_calendar_gaps(staged_bars(spark, base), tables.tickers(spark, base), tables.exchange_holidays(spark, base))
+    root = store.new_folder(spark, "refill")
+    plan = spark.read.parquet(store.replace_table(deliveries.gap_refill_plan(gaps), f"{root}/plan", allow_empty=True))
+    lists = plan.groupBy("run_date").agg(F.array_join(F.sort_array(F.collect_list("symbol")), ",").alias("ticker_list"))
+    store.replace_table(lists, f"{root}/ticker_lists", allow_empty=True)
+    return plan
+
+
+def withdraw_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Publish prices and indicators of all loads, then take back those of the faulty delivery period."""
+    raw, root = tables.price_loads(spark, base), store.new_folder(spark, "published")
+    incremental.update_indicators(spark, raw, f"{root}/state", f"{root}/indicators")
+    faulty = tables.load_runs(spark, base).where((F.col("started_at") >= F.lit(FAULTY_FROM).cast("timestamp")) & (F.col("started_at") < F.lit(FAULTY_UNTIL).cast("timestamp")))
+    return incremental.withdraw_loads(spark, raw, faulty, f"{root}/state", f"{root}/indicators")
