@@ -90,23 +90,18 @@ def stage_state(raw: DataFrame) -> DataFrame:
     return staging.keep_one_per_key(norm.select(*STATE_COLUMNS), staging.DELIVERY_TIEBREAK)
 
 
+def changed_bars(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bars of the new state that the old one lacks or has with other values: the ones that indicators must follow."""
+    return new.select(*staging.STAGED_COLUMNS).join(old.select(*staging.STAGED_COLUMNS), list(staging.STAGED_COLUMNS), "left_anti")
+
+
 def merge_state(state: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New staged state and the staged rows that changed.
 
-    Only keys the batch delivers can change; their winner is recomputed
-    from the old winner and the batch rows. The state takes every key whose
-    winning delivery moved, even with the same values, so later batches are
-    compared with the latest delivery. Changed rows, the ones indicators
-    must follow, are those whose staged values differ (or that are new).
+    Each bar keeps its latest delivery, even one with the same values, so later batches are compared with it.
     """
-    incoming = stage_state(batch_raw)
-    keys = incoming.select(*staging.KEY)
-    old_for_keys = state.join(keys, list(staging.KEY), "left_semi")
-    winners = staging.keep_one_per_key(old_for_keys.unionByName(incoming), staging.DELIVERY_TIEBREAK)
-    moved = winners.join(old_for_keys, list(STATE_COLUMNS), "left_anti")
-    changed = moved.join(old_for_keys.select(*staging.STAGED_COLUMNS), list(staging.STAGED_COLUMNS), "left_anti")
-    new_state = state.join(moved.select(*staging.KEY), list(staging.KEY), "left_anti").unionByName(moved)
-    return new_state, changed
+    merged = staging.keep_one_per_key(state.select(*STATE_COLUMNS).unionByName(stage_state(batch_raw)), staging.DELIVERY_TIEBREAK)
+    return merged, changed_bars(state, merged)
 
 
 def refresh_indicators(old: DataFrame, staged: DataFrame, changed: DataFrame, lookback: int = 29) -> DataFrame:
@@ -151,8 +146,11 @@ def update_indicators(spark: SparkSession, batch: DataFrame, state_root: str, in
     read = lambda root, folders, buckets, schema: store.read_folders(spark, root, store.in_buckets(folders, buckets), schema)
     delivered = store.touched_buckets(staging.normalize(staging.valid_rows(batch)), "symbol")
     state = read(state_root, store.current_folders(spark, state_root), delivered, tables.STAGED_STATE)
-    merged, changed = merge_state(state, batch)
-    states = store.write_buckets(merged, state_root, delivered, "symbol")
+    states = store.write_buckets(merge_state(state, batch)[0], state_root, delivered, "symbol")
+    # The first changed day of each symbol, written because several steps need it.
+    first = changed_bars(state, read(state_root, states, delivered, tables.STAGED_STATE)).groupBy("symbol").agg(F.min("trade_date").alias("trade_date"))
+    first.write.parquet(starts := f"{state_root}/changes-{uuid.uuid4().hex[:12]}")
+    changed = spark.read.schema(first.schema).parquet(starts)
     touched = store.touched_buckets(changed, "symbol")
     old = read(indicator_root, store.current_folders(spark, indicator_root), touched, tables.INDICATORS)
     staged = read(state_root, states, touched, tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)

@@ -36,8 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Buckets of a table that is replaced in part. A commit names one folder for each.
-BUCKETS = 64
+#: Buckets of a table that is replaced in part. A commit names one folder for each. Spark lists up to 32 without a job.
+BUCKETS = 32
 
 
 class RejectedWrite(Exception):
