@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import deliveries, forecast, market, reports
+from barwise.operators import deliveries, forecast, market, peers, reports
 from barwise.operators.ingest import parse_landed_lines
 from barwise.operators.staging import KEY, STAGED_COLUMNS, VALUE_TIEBREAK, keep_one_per_key, normalize, stage, valid_rows
 from barwise.plans import incremental
@@ -55,6 +55,11 @@ def crossover_trades(spark: SparkSession, base: str) -> DataFrame:
     return market.crossover_trades(staged_bars(spark, base))
 
 
+def correlated_peers(spark: SparkSession, base: str) -> DataFrame:
+    """The ten symbols that move most closely with each symbol, to compare peers and spread risk."""
+    return peers.correlated_peers(staged_bars(spark, base))
+
+
 def gap_refill_plan(spark: SparkSession, base: str) -> DataFrame:
     """The runs that would fetch all missing bars again; their ticker lists are written for the extract."""
     gaps = reports.exchange_calendar_gaps(staged_bars(spark, base), tables.tickers(spark, base), tables.exchange_holidays(spark, base))

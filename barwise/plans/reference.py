@@ -8,7 +8,7 @@ with windows and `QUALIFY`, and the tests compare the jobs with them.
 
 from __future__ import annotations
 
-from barwise.operators import forecast, indicators, loads, quality, reports, staging
+from barwise.operators import forecast, indicators, loads, peers, quality, reports, staging
 
 
 def over_staged(sql: str) -> str:
@@ -46,6 +46,7 @@ def statements() -> dict[str, str]:
         "ticker_coverage": over_staged(loads.TICKER_COVERAGE_SQL),
         "quarantine_invalid_bars": quality.QUARANTINED_ROWS_SQL,
         "check_unique": quality.REPEATED_LOAD_KEYS_SQL,
+        "correlated_peers": over_staged(peers.CORRELATED_PEERS_SQL),
         "forecast_fit": over_staged(forecast.DRIFT_FIT_SQL),
         "forecast_predict": over_staged(forecast.DRIFT_FORECAST_SQL),
     }
