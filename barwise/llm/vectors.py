@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,37 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.components import components, forest
+from barwise.llm.matrices import matrix_sums, rows_by_length
 from barwise.llm.shared import written
 
 #: Leading principal directions whose grid cells order the vectors and whose bounds tell blocks apart.
 AXES = 4
 #: Vectors per interval of the sequence, and intervals joined into one at each level above.
 BLOCK, FANOUT = 1024, 16
+#: Neighbouring intervals on each side of the pairs that one group compares.
+TILE = 8
 
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """For each vector length in the columns `size` and `vector`, the directions of most spread, as columns.
+    """For each length of vectors (column `vector`), the directions of most spread, as columns."""
 
-    The sums of products are added up in Spark; the driver gets one row per pair of dimensions.
-    """
+    def products(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+        found = {}
+        for size, own in rows_by_length(batch["vector"]):
+            rows = np.c_[np.ones(len(own)), own / np.linalg.norm(own, axis=1)[:, None]]
+            found[size] = (rows.T @ rows).ravel()
+        return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            size = batch["size"].to_numpy()
-            for n in np.unique(size).tolist():
-                rows = np.stack([v for v, m in zip(batch["vector"].to_numpy(zero_copy_only=False), size) if m == n])
-                rows = np.c_[np.ones(len(rows)), rows / np.linalg.norm(rows, axis=1)[:, None]]
-                sums[n] = sums.get(n, 0) + rows.T @ rows
-        for n, total in sums.items():
-            yield pa.RecordBatch.from_pydict({"size": np.full(total.size, n, np.int32), "at": np.arange(total.size), "total": total.ravel()})
-
-    found: dict[int, np.ndarray] = {}
-    rows = vectors.select("size", "vector").mapInArrow(run, "size int, at bigint, total double").groupBy("size", "at").agg(F.sum("total"))
-    for size, at, total in rows.collect():
-        found.setdefault(size, np.zeros((size + 1) ** 2))[at] = total
     out = {}
-    for size, total in found.items():
+    for size, total in matrix_sums(vectors.select("vector"), products).items():
         total = total.reshape(size + 1, size + 1) / total[0]
         spread = total[1:, 1:] - np.outer(total[0, 1:], total[0, 1:])
         out[size] = np.linalg.eigh(spread)[1][:, ::-1][:, :AXES]
@@ -88,10 +80,11 @@ def _blocks(vectors: DataFrame, reach: float) -> DataFrame:
 
 
 def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
-    """Pairs of blocks of one label whose bounds lie within `reach`: left, right.
+    """Pairs of blocks of one label whose bounds lie within `reach`: tile, left, right.
 
     Starts with the whole sequence of each label against itself, and splits both intervals level by level.
-    Pairs of intervals that lie too far apart end there.
+    Pairs of intervals that lie too far apart end there. The pairs of a tile are of at most `TILE`
+    blocks on each side.
     """
     kind = ["label", "size"]
     own = Window.partitionBy(*kind).orderBy("block")
@@ -110,33 +103,35 @@ def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
         both = pairs.join(side("a"), [*kind, "a"]).join(side("b"), [*kind, "b"]).where((F.col("a_node") <= F.col("b_node")) & (apart <= reach**2))
         pairs = both.select(*kind, F.col("a_node").alias("a"), F.col("b_node").alias("b"))
     name = lambda end, block: leaves.select(*kind, F.col("at").alias(end), F.col("block").alias(block))
-    return pairs.join(name("a", "left"), [*kind, "a"]).join(name("b", "right"), [*kind, "b"]).select("left", "right")
+    tile = F.struct(*kind, *(F.floor(F.col(end) / TILE).alias(end) for end in "ab")).alias("tile")
+    return pairs.join(name("a", "left"), [*kind, "a"]).join(name("b", "right"), [*kind, "b"]).select(tile, "left", "right")
 
 
-def _compare(threshold: float):
-    """Count the links of each vector within a pair of blocks, and keep a forest of them."""
+def _compare(threshold: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Function that counts the links of each vector within some pairs of blocks, and keeps a forest of them."""
 
     schema = pa.schema({"a": pa.string(), "b": pa.string(), "links": pa.int64()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch[name][row].as_py()
-                x, y = (np.frombuffer(get(f"{s}_data"), np.float64).reshape(-1, get("size")) for s in "ab")
-                same = get("left") == get("right")
-                length = [np.sqrt(np.einsum("ij,ij->i", v, v)) for v in (x, y)]
-                near = x @ y.T / np.outer(*length) >= threshold
-                if same:
-                    np.fill_diagonal(near, False)
-                keys = np.array(get("a_keys") + ([] if same else get("b_keys")))
-                links = near @ np.array(get("b_copies"))
-                if not same:
-                    links = np.r_[links, np.array(get("a_copies")) @ near]
-                i, j = np.nonzero(near)
-                a, b = forest(i, j + (0 if same else len(x)))
-                some = np.flatnonzero(links)
-                yield pa.RecordBatch.from_pydict({"a": keys[some].tolist(), "b": pa.nulls(len(some), pa.string()), "links": links[some]}, schema)
-                yield pa.RecordBatch.from_pydict({"a": keys[a].tolist(), "b": keys[b].tolist(), "links": pa.nulls(len(a), pa.int64())}, schema)
+    def run(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        held = {}
+        for block, size, keys, copies, data in zip(*(blocks[c] for c in ("block", "size", "keys", "copies", "data"))):
+            vectors = np.frombuffer(data.as_buffer(), np.float64).reshape(-1, size.as_py())
+            held[block.as_py()] = keys.values.to_numpy(zero_copy_only=False), copies.values.to_numpy(), vectors, np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        found = []
+        for left, right in zip(pairs["left"].to_pylist(), pairs["right"].to_pylist()):
+            (keys, copies, x, long), (others, other_copies, y, other_long) = held[left], held[right]
+            near = x @ y.T / np.outer(long, other_long) >= threshold
+            if left == right:
+                np.fill_diagonal(near, False)
+            links = near @ other_copies
+            if left != right:
+                keys, links = np.r_[keys, others], np.r_[links, copies @ near]
+            i, j = np.nonzero(near)
+            a, b = forest(i, j + (0 if left == right else len(x)))
+            some = np.flatnonzero(links)
+            found.append(pa.table([pa.array(keys[some], pa.string()), pa.nulls(len(some), pa.string()), pa.array(links[some], pa.int64())], schema=schema))
+            found.append(pa.table([pa.array(keys[a], pa.string()), pa.array(keys[b], pa.string()), pa.nulls(len(a), pa.int64())], schema=schema))
+        return pa.concat_tables(found) if found else schema.empty_table()
 
     return run
 
@@ -159,9 +154,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
 
     reach = float(np.sqrt(max(0.0, 2 - 2 * threshold))) + 1e-6
     blocks = written(_blocks(distinct.drop("smallest"), reach), "blocks")
-    side = lambda end, name: blocks.select(F.col("block").alias(name), *(F.col(c).alias(f"{end}_{c}") for c in ("keys", "copies", "data")))
-    pairs = _near_blocks(blocks, reach).join(side("a", "left"), "left").join(side("b", "right"), "right").join(blocks.select(F.col("block").alias("left"), "size"), "left")
-    found = written(pairs.mapInArrow(_compare(threshold), "a string, b string, links bigint"), "found")
+    pairs = written(_near_blocks(blocks, reach), "pairs")
+    # Each block is sent once to every tile that needs it.
+    needed = pairs.select(F.col("tile").alias("place"), F.explode(F.array("left", "right")).alias("block")).distinct().join(blocks, "block")
+    tiles = pairs.groupBy("tile").cogroup(needed.select("place", "block", "size", "keys", "copies", "data").groupBy("place"))
+    found = written(tiles.applyInArrow(_compare(threshold), "a string, b string, links bigint"), "found")
 
     groups = components(found.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "key")
     counts = found.where("links IS NOT NULL").groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
