@@ -21,6 +21,8 @@ AXES = 4
 BLOCK, FANOUT = 1024, 16
 #: Neighbouring intervals on each side of the pairs that one group compares.
 TILE = 8
+#: Places that the members of a component are dealt over.
+PLACES = 32
 
 
 def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
@@ -162,9 +164,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
 
     groups = components(found.where("b IS NOT NULL").select("a", "b")).withColumnRenamed("node", "key")
     counts = found.where("links IS NOT NULL").groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
-    known = distinct.select("key", "copies", "smallest").join(groups, "key", "left").join(counts, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    first = known.groupBy("root").agg(F.min("smallest").alias("first"))
-    result = known.join(first, "root").select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "first")
+    known = written(distinct.select("key", "copies", "smallest").join(groups, "key", "left").join(counts, "key", "left"), "members")
+    # A component may hold a large share of all vectors, so its members look up its smallest id in several places.
+    linked = known.where("root IS NOT NULL").withColumn("place", F.pmod(F.xxhash64("key"), F.lit(PLACES)).cast("int"))
+    places = F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))).alias("place")
+    first = linked.groupBy("root").agg(F.min("smallest").alias("first")).select("root", "first", places)
+    single = known.where("root IS NULL").withColumn("first", F.col("smallest"))
+    together = linked.join(first, ["root", "place"]).select(*single.columns).union(single)
+    result = together.select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "first")
     own: Column = F.coalesce("first", "vec_id")
     return rows.select("vec_id", "key").join(written(result, "linked"), "key", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"), (F.col("vec_id") == own).alias("kept")
