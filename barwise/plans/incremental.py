@@ -381,7 +381,9 @@ def daily_run_job(spark: SparkSession, base: str, root: str, as_of: date) -> Dat
         if mark is not None and run_ts.timestamp() * 1_000_000 < mark[0]:
             raise history.HistoryError(f"{as_of} is older than the latest day in {name}")
     runs = tables.load_runs(spark, base)
-    day_loads = tables.price_loads(spark, base).join(runs_for_day(runs, as_of).select("load_id"), "load_id", "left_semi")
+    found = tables.price_loads(spark, base).join(runs_for_day(runs, as_of).select("load_id"), "load_id", "left_semi")
+    # Written, so that the steps below read the day's rows and not all landed ones.
+    day_loads = spark.read.schema(found.schema).parquet(store.replace_table(found, f"{root}/day_loads", allow_empty=True))
     appended = append_loads(day_loads, f"{root}/raw_history")
     update_indicators(spark, day_loads, f"{root}/staged", f"{root}/fact_indicators")
     staged = store.publish_view(read_state(spark, f"{root}/staged"), "stg_prices")
