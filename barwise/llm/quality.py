@@ -49,7 +49,8 @@ def word_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndar
         text = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(word)]))
         rows = np.full((len(word), 2 + len(REPEATS)), -1)
         rows[:, 0] = (word * SPREAD) >> np.uint64(46)
-        rows[1:, 1] = np.where(text[1:] == text[:-1], (word[1:] * SPREAD + word[:-1]) * BASE >> np.uint64(46), np.uint64(0))
+        pair = (word[1:] * SPREAD + word[:-1]) * BASE >> np.uint64(46)
+        rows[1:, 1] = np.where(text[1:] == text[:-1], pair.astype(np.int64), -1)
         for i, gap in enumerate(REPEATS):
             again = (word[gap:] == word[:-gap]) & (text[gap:] == text[:-gap])
             rows[gap:, 2 + i][again] = BUCKETS + i
