@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import uuid
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,11 +70,11 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def upsert_current(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Merge a batch into the published current-bars table; read it back.
 
-    Only the buckets of the symbols in the batch are read and written.
+    Only the buckets of the symbols and years in the batch are read and written.
     """
-    buckets = store.touched_buckets(staging.valid_rows(batch), "symbol")
+    buckets = store.touched_buckets(staging.valid_rows(batch), "symbol", "date")
     current = store.read_folders(spark, root, store.in_buckets(store.current_folders(spark, root), buckets), CURRENT_BARS)
-    store.commit(spark, root, store.write_buckets(merge_current(current, batch), root, buckets, "symbol"))
+    store.commit(spark, root, store.write_buckets(merge_current(current, batch), root, buckets, "symbol", "date"))
     return store.read_folders(spark, root, store.current_folders(spark, root), CURRENT_BARS)
 
 
@@ -90,41 +92,46 @@ def stage_state(raw: DataFrame) -> DataFrame:
     return staging.keep_one_per_key(norm.select(*STATE_COLUMNS), staging.DELIVERY_TIEBREAK)
 
 
-def changed_bars(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Bars of the new state that the old one lacks or has with other values: the ones that indicators must follow."""
-    return new.select(*staging.STAGED_COLUMNS).join(old.select(*staging.STAGED_COLUMNS), list(staging.STAGED_COLUMNS), "left_anti")
-
-
 def merge_state(state: DataFrame, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New staged state and the staged rows that changed.
 
     Each bar keeps its latest delivery, even one with the same values, so later batches are compared with it.
+    The state's column `changed` marks new bars and those with other values, the ones that indicators must follow.
     """
-    merged = staging.keep_one_per_key(state.select(*STATE_COLUMNS).unionByName(stage_state(batch_raw)), staging.DELIVERY_TIEBREAK)
-    return merged, changed_bars(state, merged)
+    old, new = (rows.select(*staging.KEY, F.struct(*staging.DELIVERY_TIEBREAK).alias(name)) for name, rows in (("old", state), ("new", stage_state(batch_raw))))
+    both = old.join(new, list(staging.KEY), "full_outer").withColumn("best", F.greatest("old", "new"))
+    same = reduce(and_, (F.col(f"best.{c}").eqNullSafe(F.col(f"old.{c}")) for c in staging.VALUE_TIEBREAK))
+    merged = both.select(*(c if c in staging.KEY else f"best.{c}" for c in STATE_COLUMNS), (F.col("old").isNull() | ~same).alias("changed"))
+    return merged, merged.where("changed").select(*staging.STAGED_COLUMNS)
+
 
+def indicator_reach(staged: DataFrame, changed: DataFrame, lookback: int = 29) -> DataFrame:
+    """The days of each symbol whose indicators can differ after `changed` bars came, went or got other values.
+
+    The longest frame reaches `lookback` rows back, so these are the days from the first changed bar to so many
+    rows after the last one. Returns symbol, first_day, last_day and since, the day of the earliest row that
+    their frames need.
+    """
+    span = changed.groupBy("symbol").agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_changed"))
+    around = staged.select(*staging.KEY).join(span, "symbol").where("trade_date < first_day OR trade_date > last_changed")
+    w = Window.partitionBy("symbol", "later").orderBy(F.abs(F.datediff("trade_date", "first_day")))
+    near = around.withColumn("later", F.expr("trade_date > last_changed")).withColumn("place", F.row_number().over(w)).where(F.col("place") <= lookback)
+    ends = near.groupBy("symbol").agg(F.min("trade_date").alias("from"), F.max("trade_date").alias("to"))
+    return span.join(ends, "symbol", "left").select("symbol", "first_day", F.greatest("last_changed", "to").alias("last_day"), F.least("first_day", "from").alias("since"))
 
-def refresh_indicators(old: DataFrame, staged: DataFrame, changed: DataFrame, lookback: int = 29) -> DataFrame:
+
+def refresh_indicators(old: DataFrame, staged: DataFrame, changed: DataFrame, reach: DataFrame | None = None) -> DataFrame:
     """Indicator table after `changed` staged rows, recomputing only what moves.
 
-    A change at date d0 of a symbol can alter that symbol's rows from d0 on;
-    the longest frame reaches `lookback` rows back. So for each touched symbol
-    the staged rows from `lookback` rows before d0 are recomputed and the rows
-    from d0 on replace the old ones. Other symbols, and earlier rows, are kept.
+    The days that `indicator_reach` finds (or found before, if given) replace the old ones. Other symbols,
+    and earlier and later rows, are kept.
     """
-    start = changed.groupBy("symbol").agg(F.min("trade_date").alias("_d0"))
-    touched = staged.join(start, "symbol")
-    w = indicators.series_window()
-    numbered = touched.withColumn("_rn", F.row_number().over(w))
-    first_changed = F.min(F.when(F.col("trade_date") >= F.col("_d0"), F.col("_rn"))).over(
-        Window.partitionBy("symbol")
-    )
-    window_rows = numbered.withColumn("_first", first_changed).where(F.col("_rn") >= F.col("_first") - lookback)
-    recomputed = indicators.fact_indicators(window_rows.select(*staging.STAGED_COLUMNS))
-    recomputed = recomputed.join(start, "symbol").where(F.col("trade_date") >= F.col("_d0")).drop("_d0")
-    kept = old.join(start, "symbol", "left").where(
-        F.col("_d0").isNull() | (F.col("trade_date") < F.col("_d0"))
-    ).drop("_d0")
+    reach = indicator_reach(staged, changed) if reach is None else reach
+    frames = staged.join(reach, "symbol").where("trade_date BETWEEN since AND last_day")
+    recomputed = indicators.fact_indicators(frames.select(*staging.STAGED_COLUMNS))
+    days = reach.select("symbol", "first_day", "last_day")
+    recomputed = recomputed.join(days, "symbol").where("trade_date >= first_day")
+    kept = old.join(days, "symbol", "left").where("first_day IS NULL OR trade_date < first_day OR trade_date > last_day")
     return kept.select(*indicators.INDICATOR_COLUMNS).unionByName(recomputed.select(*indicators.INDICATOR_COLUMNS))
 
 
@@ -133,28 +140,37 @@ def latest_run(runs: DataFrame) -> int:
     return row["m"]["load_id"]
 
 
+def write_indicators(spark: SparkSession, changed: DataFrame, state_root: str, states: list[str], indicator_root: str) -> list[str]:
+    """Write the indicators that `changed` bars move, given the folders of the new state; returns the folders, not yet published."""
+    read = lambda folders: store.read_folders(spark, state_root, folders, tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
+    symbols = store.touched_buckets(changed, *staging.KEY)
+    # Written because several steps need it.
+    found = indicator_reach(read(store.in_buckets(states, symbols, all_years=True)), changed)
+    found.write.parquet(days := f"{state_root}/changes-{uuid.uuid4().hex[:12]}")
+    reach = spark.read.schema(found.schema).parquet(days)
+    years = reach.select("symbol", F.explode(F.sequence(F.year("first_day"), F.year("last_day"))).alias("year"))
+    touched = sorted(r[0] for r in years.select(store.bucket_of("symbol", F.col("year"))).distinct().collect())
+    old = store.read_folders(spark, indicator_root, store.in_buckets(store.current_folders(spark, indicator_root), touched), tables.INDICATORS)
+    staged = read(store.in_buckets(states, touched, all_years=True))
+    return store.write_buckets(refresh_indicators(old, staged, changed, reach), indicator_root, touched, *staging.KEY)
+
+
 def update_indicators(spark: SparkSession, batch: DataFrame, state_root: str, indicator_root: str, name: str | None = None) -> None:
     """Merge landed rows into the staged state, and refresh the indicators that they change.
 
-    Only the buckets of delivered symbols are read and written in the state, and only those of changed
-    symbols among the indicators; all others keep their files. The indicators are published before the
+    Only the buckets of delivered symbols and years are read and written in the state, and only those of
+    changed rows among the indicators; all others keep their files. The indicators are published before the
     state. If a job stops in between, the same batch finds the old state, derives the same changes and
     publishes the same indicators. Once the state carries the batch's `name`, a repeat does nothing.
     """
     if name is not None and store.current_meta(spark, state_root) == name:
         return
-    read = lambda root, folders, buckets, schema: store.read_folders(spark, root, store.in_buckets(folders, buckets), schema)
-    delivered = store.touched_buckets(staging.normalize(staging.valid_rows(batch)), "symbol")
-    state = read(state_root, store.current_folders(spark, state_root), delivered, tables.STAGED_STATE)
-    states = store.write_buckets(merge_state(state, batch)[0], state_root, delivered, "symbol")
-    # The first changed day of each symbol, written because several steps need it.
-    first = changed_bars(state, read(state_root, states, delivered, tables.STAGED_STATE)).groupBy("symbol").agg(F.min("trade_date").alias("trade_date"))
-    first.write.parquet(starts := f"{state_root}/changes-{uuid.uuid4().hex[:12]}")
-    changed = spark.read.schema(first.schema).parquet(starts)
-    touched = store.touched_buckets(changed, "symbol")
-    old = read(indicator_root, store.current_folders(spark, indicator_root), touched, tables.INDICATORS)
-    staged = read(state_root, states, touched, tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
-    rows = store.write_buckets(refresh_indicators(old, staged, changed), indicator_root, touched, "symbol")
+    delivered = store.touched_buckets(staging.normalize(staging.valid_rows(batch)), *staging.KEY)
+    state = store.read_folders(spark, state_root, store.in_buckets(store.current_folders(spark, state_root), delivered), tables.STAGED_STATE)
+    merged, _ = merge_state(state, batch)
+    states = store.write_buckets(merged, state_root, delivered, *staging.KEY)
+    written = store.read_folders(spark, state_root, store.in_buckets(states, delivered), merged.schema)
+    rows = write_indicators(spark, written.where("changed"), state_root, states, indicator_root)
     store.commit(spark, indicator_root, rows, name)
     store.commit(spark, state_root, states, name)
 
@@ -164,11 +180,12 @@ def withdraw_loads(spark: SparkSession, raw: DataFrame, loads: DataFrame, state_
 
     `raw` holds all landed rows, `loads` the load_ids to withdraw. Only bars that such a load supplied can
     change: the best row of the other loads takes their place, if there is one. Only the buckets of their
-    symbols are written anew, and the old tables stay published until all is written. Returns symbol,
+    symbols and years are written anew, and the old tables stay published until all is written. Returns symbol,
     trade_date, change (`removed` or `restored`) and the close and volume before and after.
     """
     gone = loads.select("load_id").distinct()
-    state = store.read_folders(spark, state_root, store.current_folders(spark, state_root), tables.STAGED_STATE)
+    folders = store.current_folders(spark, state_root)
+    state = store.read_folders(spark, state_root, folders, tables.STAGED_STATE)
     # Written, as the report is read after the state has moved on.
     report_root = store.new_folder(spark, "withdrawn")
     lost = spark.read.parquet(store.replace_table(state.join(gone, "load_id", "left_semi").select(*STATE_COLUMNS), f"{report_root}/lost", allow_empty=True))
@@ -179,14 +196,12 @@ def withdraw_loads(spark: SparkSession, raw: DataFrame, loads: DataFrame, state_
     new = found.select(*staging.KEY, F.struct(*staging.STAGED_COLUMNS).alias("new"))
     both = lost.select(*staging.KEY, F.struct(*staging.STAGED_COLUMNS).alias("old")).join(new, list(staging.KEY), "left")
     changed = both.where(F.col("new").isNull() | (F.col("new") != F.col("old")))
-    delivered, touched = store.touched_buckets(keys, "symbol"), store.touched_buckets(changed, "symbol")
+    delivered = store.touched_buckets(keys, *staging.KEY)
     if delivered:
-        own = state.where(store.bucket_of("symbol").isin(delivered))
-        kept = own.join(keys, list(staging.KEY), "left_anti").unionByName(found)
-        states = store.write_buckets(kept, state_root, delivered, "symbol")
-        staged = store.read_folders(spark, state_root, store.in_buckets(states, touched), tables.STAGED_STATE).select(*staging.STAGED_COLUMNS)
-        old = store.read_folders(spark, indicator_root, store.in_buckets(store.current_folders(spark, indicator_root), touched), tables.INDICATORS)
-        rows = store.write_buckets(refresh_indicators(old, staged, changed), indicator_root, touched, "symbol")
+        own = store.read_folders(spark, state_root, store.in_buckets(folders, delivered), tables.STAGED_STATE)
+        kept = own.join(gone, "load_id", "left_anti").select(*STATE_COLUMNS).unionByName(found)
+        states = store.write_buckets(kept, state_root, delivered, *staging.KEY)
+        rows = write_indicators(spark, changed, state_root, states, indicator_root)
         store.commit(spark, indicator_root, rows)
         store.commit(spark, state_root, states)
     return changed.select(

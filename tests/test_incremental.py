@@ -140,6 +140,23 @@ def test_untouched_buckets_keep_their_files(spark):
     assert store.current_folders(spark, f"{root}/indicators") == kept
 
 
+def test_an_update_rewrites_only_the_years_that_it_changes(spark):
+    """A late bar of 2022 changes the 29 rows after it, which a sparse series has until 2023; 2021 and 2024 keep their files."""
+    day = lambda n: dt.date(2021, 1, 1) + dt.timedelta(days=n)
+    bar = lambda load, n, close: (load, "AAA", day(n), close, close, close, close, 1.0, dt.datetime(2025, 1, load))
+    rows = [bar(1, n, 50.0 + n % 17) for n in range(0, 1460, 10)]
+    late = [bar(2, 605, 99.0)]
+    root = store.new_folder(spark, "years")
+    update = lambda own: incremental.update_indicators(spark, spark.createDataFrame(own, RAW), f"{root}/state", f"{root}/indicators")
+    update(rows)
+    before = {name: set(store.current_folders(spark, f"{root}/{name}")) for name in ("state", "indicators")}
+    update(late)
+    kept = {name: len(folders & set(store.current_folders(spark, f"{root}/{name}"))) for name, folders in before.items()}
+    assert kept == {"state": 3, "indicators": 2}
+    expected = indicators.fact_indicators(staging.stage(spark.createDataFrame(rows + late, RAW)))
+    assert_same_rows(_rows(incremental.read_indicators(spark, f"{root}/indicators")), _rows(expected), key_cols=2)
+
+
 def test_a_failed_refresh_leaves_the_old_tables(spark, monkeypatch):
     rows = _raw_loads(9)
     root = store.new_folder(spark, "failed")
