@@ -42,11 +42,24 @@ def load_batches(raw: DataFrame, runs: DataFrame) -> DataFrame:
     are not applied.
     """
     norm = normalize(valid_rows(raw)).select("load_id", *STAGED_COLUMNS)
-    per_load = keep_one_per_key(norm, VALUE_TIEBREAK, ("load_id", *KEY))
+    # A bar's rows are brought together once, for its loads and for the steps from load to load.
+    per_load = keep_one_per_key(norm.repartition(*KEY), VALUE_TIEBREAK, ("load_id", *KEY))
     stamped = per_load.join(runs.select("load_id", F.col("started_at").alias("run_ts")), "load_id")
     return stamped
 
 
+def without_repeats(batches: DataFrame, key: tuple[str, ...] = KEY, check: tuple[str, ...] = ("close_price",)) -> DataFrame:
+    """Batches without rows that can start no version, as the batch before has the same checked values.
+
+    All rows of a key's latest instant stay, so that instant can be undone and applied anew.
+    """
+    w = Window.partitionBy(*key).orderBy("run_ts", "load_id")
+    prevs = [F.lag(c).over(w).alias(f"_prev_{c}") for c in check]
+    latest = F.max("run_ts").over(Window.partitionBy(*key)).alias("_latest")
+    flagged = batches.select("*", *prevs, F.lag("run_ts").over(w).isNull().alias("_first"), latest)
+    return flagged.where(F.col("_first") | _differs(check) | (F.col("run_ts") == F.col("_latest"))).select(*batches.columns)
+
+
 def validate_batches(batches: DataFrame, key: tuple[str, ...] = KEY) -> None:
     """Reject a batch set with NULL keys or a key repeated within one batch."""
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])

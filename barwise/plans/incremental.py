@@ -244,27 +244,31 @@ def write_history(
     key: tuple[str, ...] = staging.KEY,
     check: tuple[str, ...] = ("close_price",),
     undo: tuple[list[str], Column] | None = None,
+    years: list[int] | None = None,
 ) -> list[str]:
     """Apply batches to the history at `root`; returns the folders of its next version, not yet published.
 
-    Only the versions that were open are rewritten. Those that a batch closes go to a folder of their own
+    Only the versions that were open are rewritten, and with `years` only those whose day (the last key column)
+    lies in these years, which must cover the batches. Versions that a batch closes go to a folder of their own
     beside the earlier ones. With `undo`, the batches since an instant are taken back first; it names the
     folders with the versions that they closed.
     """
     folders = store.current_folders(spark, root)
-    live = [f for f in folders if not f.endswith(CLOSED) or undo and f in undo[0]]
+    rest = () if undo or years is None else tuple(f"part=open{year}" for year in years)
+    kept = [f for f in folders if rest and "part=open" in f and not f.endswith(rest)]
+    live = [f for f in folders if f not in kept and (not f.endswith(CLOSED) or undo and f in undo[0])]
     current = store.read_folders(spark, root, live) if live else None
     if undo and current is not None:
         current = history.before(current, undo[1])
     updated = history.apply_batches(current, batches, key, check, validate=False)
-    closed = [f for f in folders if f not in live]
+    closed = [f for f in folders if f not in live and f not in kept]
     if len(closed) >= CLOSED_FOLDERS:
         updated, closed = updated.unionByName(store.read_folders(spark, root, closed)), []
-    new = store.write_parts(updated, root, F.when(F.col("valid_to").isNull(), "open").otherwise("closed"))
-    if not closed and not new:
+    new = store.write_parts(updated, root, F.when(F.col("valid_to").isNull(), F.concat(F.lit("open"), F.year(key[-1]))).otherwise("closed"))
+    if not closed and not kept and not new:
         new = [f"{store.new_version(spark, root)}/empty"]  # an empty table has columns too
         updated.write.parquet(f"{root}/{new[0]}")
-    return closed + new
+    return closed + kept + new
 
 
 def history_watermark(spark: SparkSession, root: str) -> tuple[int, int] | None:
@@ -314,19 +318,24 @@ def apply_load_parts(spark: SparkSession, batches: DataFrame, root: str, part: s
             return store.read_current(spark, root)
         latest = spark.read.parquet(f"{root}/{kept}")
     us = F.unix_micros("run_ts")
-    folder = f"loads-{uuid.uuid4().hex[:12]}"
+
+    def written(rows: DataFrame) -> tuple[str, DataFrame]:
+        # One row per key and load, whichever part brought it.
+        whole = staging.keep_one_per_key(rows, key=("load_id", "run_ts", *staging.KEY))
+        history.without_repeats(whole).write.parquet(f"{root}/{(name := f'loads-{uuid.uuid4().hex[:12]}')}")
+        return name, spark.read.schema(batches.schema).parquet(f"{root}/{name}")
+
+    folder, merged = written(batches)
     if latest is not None and (top := latest.agg(F.max(us)).first()[0]) is not None:
-        late = batches.where(us < top).agg(F.min("run_ts")).first()[0]
+        late = merged.where(us < top).agg(F.min("run_ts")).first()[0]
         if late is not None:
             raise history.HistoryError(f"a load of {late} arrived after later loads were applied")
-        if not batches.where(us == top).isEmpty():
-            batches = latest.where(us == top).unionByName(batches)
+        if not merged.where(us == top).isEmpty():
+            folder, merged = written(latest.where(us == top).unionByName(batches))
             closed = [f for f in store.current_folders(spark, root) if f.endswith(CLOSED)]
             undo = ([f for f in closed if not store.read_folders(spark, root, [f]).where(F.unix_micros("valid_to") == top).isEmpty()], F.timestamp_micros(F.lit(top)))
-    # One row per key and load, whichever part brought it.
-    staging.keep_one_per_key(batches, key=("load_id", "run_ts", *staging.KEY)).write.parquet(f"{root}/{folder}")
-    merged = spark.read.schema(batches.schema).parquet(f"{root}/{folder}")
-    store.commit(spark, root, write_history(spark, root, merged, undo=undo), f"{part} {folder}")
+    years = [r[0] for r in merged.select(F.year("trade_date")).distinct().collect()]
+    store.commit(spark, root, write_history(spark, root, merged, undo=undo, years=years), f"{part} {folder}")
     return store.read_current(spark, root)
 
 

@@ -109,6 +109,19 @@ def test_parts_of_a_load_give_the_history_of_the_whole_load(spark):
     assert store.read_current(spark, root).where("symbol = 'D'").isEmpty()
 
 
+def test_a_load_rewrites_open_versions_of_its_years_only(spark):
+    schema = "symbol string, trade_date date, open_price decimal(18,6), high_price decimal(18,6), low_price decimal(18,6), close_price decimal(18,6), volume decimal(38,0), run_ts timestamp, load_id bigint"
+    row = lambda load, year, close: ("A", dt.date(year, 1, 2), None, None, None, Decimal(close), Decimal(1), dt.datetime(2024, 1, load), load)
+    loads = [[row(1, 2022, 5), row(1, 2023, 5)], [row(2, 2023, 5), row(3, 2023, 6), row(4, 2023, 6)]]
+    root, folders = store.new_folder(spark, "years"), []
+    for i, rows in enumerate(loads):
+        got = incremental.apply_load_parts(spark, spark.createDataFrame(rows, schema), root, f"p-{i}")
+        folders.append({f for f in store.current_folders(spark, root) if not f.endswith(incremental.CLOSED)})
+    assert [f.rpartition("=")[2] for f in folders[0] & folders[1]] == ["open2022"]
+    expected = history.apply_batches(None, spark.createDataFrame(sum(loads, []), schema))
+    assert_same_rows([tuple(r) for r in got.select(expected.columns).collect()], [tuple(r) for r in expected.collect()])
+
+
 def test_a_batch_rewrites_open_versions_only(spark, monkeypatch):
     monkeypatch.setattr(incremental, "CLOSED_FOLDERS", 3)
     root, rows = store.new_folder(spark, "open"), _built_batches(11)
