@@ -27,7 +27,8 @@ def bar_versions(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """
     days = runs.where("run_date IS NOT NULL").select("load_id", F.col("run_date").alias("as_of"))
     landed = staging.normalize(staging.valid_rows(raw)).join(days, "load_id")
-    daily = staging.keep_one_per_key(landed, staging.DELIVERY_TIEBREAK, ("as_of", *staging.KEY))
+    # A bar's rows are brought together once, for its run days and for the steps from day to day.
+    daily = staging.keep_one_per_key(landed.repartition(*staging.KEY), staging.DELIVERY_TIEBREAK, ("as_of", *staging.KEY))
     by_day = Window.partitionBy(*staging.KEY).orderBy("as_of")
     winner = F.max(F.struct(*staging.DELIVERY_TIEBREAK)).over(by_day)["close_price"]
     known = daily.select("as_of", *staging.KEY, winner.alias("close_price"))

@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from barwise.operators import indicators, staging
+from barwise.operators import indicators, replay, staging
 from barwise.plans import incremental
 from barwise.sources import store
 from tests.frames import assert_same_rows
@@ -157,6 +157,12 @@ def test_an_update_rewrites_only_the_years_that_it_changes(spark):
     assert_same_rows(_rows(incremental.read_indicators(spark, f"{root}/indicators")), _rows(expected), key_cols=2)
 
 
+def test_bar_versions_move_the_landed_rows_once(spark):
+    runs = spark.createDataFrame([(load, dt.date(2024, 3, load)) for load in range(1, 7)], "load_id bigint, run_date date")
+    versions = replay.bar_versions(spark.createDataFrame(_raw_loads(6), RAW), F.broadcast(runs))
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_a_failed_refresh_leaves_the_old_tables(spark, monkeypatch):
     rows = _raw_loads(9)
     root = store.new_folder(spark, "failed")
