@@ -190,7 +190,10 @@ def withdraw_loads(spark: SparkSession, raw: DataFrame, loads: DataFrame, state_
     report_root = store.new_folder(spark, "withdrawn")
     lost = spark.read.parquet(store.replace_table(state.join(gone, "load_id", "left_semi").select(*STATE_COLUMNS), f"{report_root}/lost", allow_empty=True))
     keys = lost.select(*staging.KEY)
-    best = stage_state(raw.join(gone, "load_id", "left_anti")).join(keys, list(staging.KEY), "left_semi")
+    # The calendar bounds the number of days, so every task can hold them and drop other rows before any are moved.
+    days = F.broadcast(lost.select("trade_date").distinct())
+    rest = raw.join(gone, "load_id", "left_anti").join(days, F.col("date").cast("date") == F.col("trade_date"), "left_semi")
+    best = stage_state(rest).join(keys, list(staging.KEY), "left_semi")
     found = spark.read.parquet(store.replace_table(best, f"{report_root}/found", allow_empty=True))
 
     new = found.select(*staging.KEY, F.struct(*staging.STAGED_COLUMNS).alias("new"))

@@ -102,6 +102,21 @@ def test_refill_plan_covers_every_missing_bar_once(spark, sf_small):
     assert found == want and sum(found.values()) == len(missing) > 0
 
 
+def test_a_withdrawal_leaves_the_files_of_other_years(spark):
+    """Made-up bars of three years; only the last load, with bars of 2023, is withdrawn."""
+    bar = lambda load, day, close: (load, "AAA", day, close, close, close, close, 1.0, dt.datetime(2024, 1, load))
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=n) for n in range(0, 1090, 5)]
+    rows = [bar(1, day, 5.0 + i % 7) for i, day in enumerate(days)] + [bar(2, dt.date(2023, 3, n), 9.5) for n in range(1, 9)]
+    raw, root = spark.createDataFrame(rows, tables.PRICE_LOADS), store.new_folder(spark, "withdrawn_years")
+    incremental.update_indicators(spark, raw, f"{root}/state", f"{root}/indicators")
+    before = {name: set(store.current_folders(spark, f"{root}/{name}")) for name in ("state", "indicators")}
+    incremental.withdraw_loads(spark, raw, spark.createDataFrame([(2,)], "load_id bigint"), f"{root}/state", f"{root}/indicators")
+    for name, folders in before.items():
+        assert len(folders) == 3 and len(folders & set(store.current_folders(spark, f"{root}/{name}"))) == 2
+    want = indicators.fact_indicators(incremental.stage_state(raw.where("load_id = 1")))
+    assert_same_rows([tuple(r) for r in incremental.read_indicators(spark, f"{root}/indicators").collect()], [tuple(r) for r in want.collect()], key_cols=2)
+
+
 def test_withdrawn_loads_leave_no_trace(spark, sf_small):
     raw, root = tables.price_loads(spark, sf_small), store.new_folder(spark, "published")
     gone = {r.load_id for r in plain.table(spark, sf_small, "load_runs") if r.started_at.year == 2022}
